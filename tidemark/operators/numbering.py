@@ -62,11 +62,11 @@ def number_rows(
     sizes = staged.groupBy(*within, "_chunk").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*within).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1) if within else \
         Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_base", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
+    sizes = sizes.withColumn("_chunk_base", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
     inner = Window.partitionBy(*within, "_chunk").orderBy(*order)
     numbered = staged.join(sizes, [*within, "_chunk"]).withColumn(
-        name, (F.row_number().over(inner) + F.col("_base") + F.lit(start - 1)).cast("long")
+        name, (F.row_number().over(inner) + F.col("_chunk_base") + F.lit(start - 1)).cast("long")
     )
     if offset is not None:
         numbered = numbered.withColumn(name, F.col(name) + (F.col(offset) if isinstance(offset, str) else offset))
-    return numbered.drop("_chunk", "_base")
+    return numbered.drop("_chunk", "_chunk_base")
