@@ -100,7 +100,6 @@ def landed_run(spark: SparkSession, landing_dir: str, folder: str) -> tuple[Data
     timed = timed_bars(spark, landing_dir)
     bronze_path = f"{folder}/bronze/bars"
     before = bronze_bars(spark, timed, folder)
-    before = before.localCheckpoint(eager=False) if False else before
     landed = landed_timed(spark, landing_dir)
     added_path = f"{folder}/bronze/bars_added"
     added = load_bronze_landed(spark, landed, bronze_path, f"{folder}/cursor_log", added_path)
