@@ -117,9 +117,9 @@ def batch_cursors(timed: DataFrame) -> DataFrame:
     )
 
 
-def cursor_rows(rows: DataFrame, process: str = "extraccion incremental") -> DataFrame:
+def cursor_rows(rows: DataFrame, time_col: str = TIME, process: str = "extraccion incremental") -> DataFrame:
     """Cursor-log rows for a run: per series, its newest bar time as a UTC wall time."""
-    return rows.groupBy(*SERIES_KEYS).agg(F.max(TIME).alias("_newest")).select(
+    return rows.groupBy(*SERIES_KEYS).agg(F.max(time_col).alias("_newest")).select(
         instant_to_utc_wall("_newest").alias("fecha_extraccion"), F.lit(process).alias("proceso"), *SERIES_KEYS
     )
 

@@ -8,6 +8,7 @@ Marks are read from the target, so a rerun after a stop appends nothing.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from tidemark.plans.workspace import run_folder, utc_session
 from tidemark.sources import cursor_log
 from tidemark.sources.landing import BAR_COLUMNS, BAR_VALUES, PRICE_BARS, SERIES_KEYS, read_landing
 from tidemark.sources.responses import bar_records, rejects
-from tidemark.sources.tables import append_rows, read_or_empty, table_exists, write_table
+from tidemark.sources.tables import append_rows, table_exists, write_table
 
 BRONZE_SCHEMA = StructType(
     [PRICE_BARS["symbol"], PRICE_BARS["timeframe"], StructField("date", TimestampType(), True)]
@@ -46,15 +47,21 @@ def load_bronze(spark: SparkSession, timed: DataFrame, bronze_path: str, log_pat
                 batch: str = ops.BATCH, order: list[str] | None = None) -> DataFrame:
     """Append the newer-than-mark rows of every batch to bronze, then log the cursors.
 
-    Returns the rows this run appended (bronze columns). Untimed rows are rejected.
+    The replay runs once: its accepted rows are written to a staging table
+    beside bronze (which also cuts the lineage), then appended from there; an
+    empty run writes nothing to bronze. Only after the data write does each
+    series that received a timed row log its newest received bar time,
+    whether or not the load accepted it. Returns the staged rows (bronze
+    columns). Untimed rows are rejected.
     """
-    target = read_or_empty(spark, bronze_path, BRONZE_SCHEMA) if table_exists(spark, bronze_path) else None
+    target = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path) if table_exists(spark, bronze_path) else None
     accepted = ops.newer_only_load(timed, target, batch, order)
-    appended = ops.stored(accepted)
-    wrote = append_rows(spark, appended, bronze_path)
-    if wrote:
-        cursor_log.append_cursors(spark, ops.cursor_rows(accepted), log_path)
-    return appended
+    staging = f"{bronze_path}.staged-{uuid.uuid4().hex[:12]}"
+    write_table(ops.stored(accepted), staging)
+    staged = spark.read.schema(BRONZE_SCHEMA).parquet(staging)
+    append_rows(spark, staged, bronze_path)
+    cursor_log.append_cursors(spark, ops.cursor_rows(timed.where(F.col(ops.TIME).isNotNull())), log_path)
+    return staged
 
 
 def bronze_bars(spark: SparkSession, timed: DataFrame, folder: str) -> DataFrame:
@@ -101,21 +108,13 @@ def landed_run(spark: SparkSession, landing_dir: str, folder: str) -> tuple[Data
     bronze_path = f"{folder}/bronze/bars"
     before = bronze_bars(spark, timed, folder)
     landed = landed_timed(spark, landing_dir)
-    added_path = f"{folder}/bronze/bars_added"
-    added = load_bronze_landed(spark, landed, bronze_path, f"{folder}/cursor_log", added_path)
+    added = load_bronze_landed(spark, landed, bronze_path, f"{folder}/cursor_log")
     return before, added
 
 
-def load_bronze_landed(spark: SparkSession, landed: DataFrame, bronze_path: str, log_path: str,
-                       added_path: str) -> DataFrame:
-    """Append a landed run to bronze and keep a copy of what it appended."""
-    target = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path) if table_exists(spark, bronze_path) else None
-    accepted = ops.newer_only_load(landed, target, "response_id", LANDED_ORDER)
-    write_table(ops.stored(accepted), added_path)
-    added = spark.read.schema(BRONZE_SCHEMA).parquet(added_path)
-    if append_rows(spark, added, bronze_path):
-        cursor_log.append_cursors(spark, ops.cursor_rows(accepted), log_path)
-    return added
+def load_bronze_landed(spark: SparkSession, landed: DataFrame, bronze_path: str, log_path: str) -> DataFrame:
+    """Append a landed run to bronze (responses in arrival order) and return what it appended."""
+    return load_bronze(spark, landed, bronze_path, log_path, "response_id", LANDED_ORDER)
 
 
 def bars_landed_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
