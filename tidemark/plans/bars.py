@@ -317,3 +317,42 @@ def response_retries(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_")] + ["BAR_COLUMNS"]
+
+
+# Reference SQL (DuckDB dialect, UTC session) stating what the incremental bar load returns.
+
+# Bar time: date text in the series' zone (its entry with the smallest series_id, else UTC).
+TIMED_BARS_SQL = r"""
+WITH zones AS (
+    SELECT symbol, timeframe, arg_min(source_tz, series_id) AS tz FROM tracked_series GROUP BY symbol, timeframe
+)
+SELECT b.*, CASE WHEN regexp_full_match(b.date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+                 THEN timezone(coalesce(z.tz, 'UTC'), try_cast(b.date AS TIMESTAMP)) END AS ts
+FROM price_bars b LEFT JOIN zones z USING (symbol, timeframe)
+"""
+
+# Bronze: each batch keeps its timed rows strictly newer than the newest time of all earlier batches
+# of its series, one per time (greatest values among differing copies).
+BARS_BRONZE_SQL = f"""
+WITH timed AS ({TIMED_BARS_SQL}), batches AS (
+    SELECT symbol, timeframe, request_id, fetched_at, max(ts) AS newest
+    FROM timed WHERE ts IS NOT NULL GROUP BY symbol, timeframe, request_id, fetched_at
+), marks AS (
+    SELECT *, max(newest) OVER (PARTITION BY symbol, timeframe ORDER BY fetched_at, request_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+    FROM batches
+), accepted AS (
+    SELECT t.*, row_number() OVER (
+        PARTITION BY t.symbol, t.timeframe, t.ts
+        ORDER BY t.open DESC NULLS LAST, t.low DESC NULLS LAST, t.high DESC NULLS LAST,
+                 t.close DESC NULLS LAST, t.volume DESC NULLS LAST) AS pick
+    FROM timed t JOIN marks m USING (symbol, timeframe, request_id)
+    WHERE t.ts IS NOT NULL AND (m.mark IS NULL OR t.ts > m.mark)
+)
+SELECT symbol, timeframe, ts AS date, open, low, high, close, volume FROM accepted WHERE pick = 1
+"""
+
+SERIES_HIGH_WATER_MARK_SQL = f"""
+SELECT symbol, timeframe, count(*) AS rows, min(date) AS oldest, max(date) AS newest
+FROM ({BARS_BRONZE_SQL}) GROUP BY symbol, timeframe
+"""

@@ -148,3 +148,36 @@ def listing_landed_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
     snapshot = records.select(F.lit(1).cast("long").alias("fetched_at_rank"), *LISTING_COLUMNS)
     snapshot = snapshot.withColumn("fetched_at", F.col("fetched_at_rank").cast("timestamp")).drop("fetched_at_rank")
     return upsert_listing(spark, snapshot, f"{folder}/bronze/etf_list/v1", f"{folder}/bronze/etf_list/v2")
+
+
+# Reference SQL (DuckDB dialect, UTC session) stating what the full loads return.
+
+# Bronze: per non-null symbol, its row from the latest snapshot listing it, price filled with 0;
+# copies within a snapshot keep the greatest price.
+LISTING_BRONZE_SQL = """
+WITH filled AS (
+    SELECT fetched_at, symbol, name,
+           CASE WHEN price IS NULL OR isnan(price) THEN 0.0 ELSE price END AS price,
+           exchange, exchangeShortName, type
+    FROM etf_listing WHERE symbol IS NOT NULL
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY symbol
+        ORDER BY fetched_at DESC, price DESC, name DESC NULLS LAST, exchange DESC NULLS LAST,
+                 exchangeShortName DESC NULLS LAST, type DESC NULLS LAST) AS pick
+    FROM filled
+)
+SELECT symbol, name, price, exchange, exchangeShortName, type FROM ranked WHERE pick = 1
+"""
+
+# Silver: bronze with text nulls as 'Nan', ID by symbol from 0, rank by symbol within exchange from 1.
+LISTING_SILVER_SQL = f"""
+WITH bronze AS ({LISTING_BRONZE_SQL}), filled AS (
+    SELECT symbol, coalesce(name, 'Nan') AS name, price, coalesce(exchange, 'Nan') AS exchange,
+           coalesce(exchangeShortName, 'Nan') AS exchangeShortName, coalesce(type, 'Nan') AS type
+    FROM bronze
+)
+SELECT *, row_number() OVER (ORDER BY symbol) - 1 AS ID,
+       row_number() OVER (PARTITION BY exchangeShortName ORDER BY symbol) AS rank
+FROM filled
+"""
