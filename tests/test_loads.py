@@ -30,3 +30,22 @@ def test_bars_bronze_load(spark, data_root, folder):
 
 def test_series_high_water_mark(spark, sf_small):
     assert_same(bars.series_high_water_mark(spark, sf_small), sf_small, bars.SERIES_HIGH_WATER_MARK_SQL)
+
+
+CASES = [
+    (bars.bars_insert_only_replay, bars.BARS_INSERT_ONLY_SQL),
+    (bars.bars_upsert_corrections, bars.BARS_UPSERT_SQL),
+    (bars.bars_silver_load, bars.BARS_SILVER_SQL),
+    (bars.batch_cursor, bars.BATCH_CURSOR_SQL),
+    (listing.listing_exchange_counts, listing.LISTING_EXCHANGE_COUNTS_SQL),
+    (listing.listing_key_rejects, listing.LISTING_KEY_REJECTS_SQL),
+    (listing.listing_duplicate_keys, listing.LISTING_DUPLICATE_KEYS_SQL),
+    (listing.listing_delisted, listing.LISTING_DELISTED_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+    sf = str(data_root / folder)
+    assert_same(job(spark, sf), sf, sql)

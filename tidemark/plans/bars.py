@@ -356,3 +356,38 @@ SERIES_HIGH_WATER_MARK_SQL = f"""
 SELECT symbol, timeframe, count(*) AS rows, min(date) AS oldest, max(date) AS newest
 FROM ({BARS_BRONZE_SQL}) GROUP BY symbol, timeframe
 """
+
+# Insert-only replay: per series and time, the row of the first batch holding it.
+BARS_INSERT_ONLY_SQL = f"""
+WITH timed AS ({TIMED_BARS_SQL}), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY symbol, timeframe, ts
+        ORDER BY fetched_at, request_id, open DESC NULLS LAST, low DESC NULLS LAST, high DESC NULLS LAST,
+                 close DESC NULLS LAST, volume DESC NULLS LAST) AS pick
+    FROM timed WHERE ts IS NOT NULL
+)
+SELECT symbol, timeframe, ts AS date, open, low, high, close, volume FROM ranked WHERE pick = 1
+"""
+
+# Upsert replay: per series and time, the row of the last batch holding it.
+BARS_UPSERT_SQL = f"""
+WITH timed AS ({TIMED_BARS_SQL}), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY symbol, timeframe, ts
+        ORDER BY fetched_at DESC, request_id DESC, open DESC NULLS LAST, low DESC NULLS LAST,
+                 high DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST) AS pick
+    FROM timed WHERE ts IS NOT NULL
+)
+SELECT symbol, timeframe, ts AS date, open, low, high, close, volume FROM ranked WHERE pick = 1
+"""
+
+# Silver: every bronze row numbered by date within its series from 1.
+BARS_SILVER_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY symbol, timeframe ORDER BY date) AS id FROM ({BARS_BRONZE_SQL})
+"""
+
+# Per batch with a timed row: its newest bar time and number of timed rows.
+BATCH_CURSOR_SQL = f"""
+SELECT request_id, symbol, timeframe, max(ts) AS cursor, count(*) AS timed_rows
+FROM ({TIMED_BARS_SQL}) WHERE ts IS NOT NULL GROUP BY request_id, symbol, timeframe
+"""

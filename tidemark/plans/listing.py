@@ -181,3 +181,30 @@ SELECT *, row_number() OVER (ORDER BY symbol) - 1 AS ID,
        row_number() OVER (PARTITION BY exchangeShortName ORDER BY symbol) AS rank
 FROM filled
 """
+
+LISTING_EXCHANGE_COUNTS_SQL = f"""
+SELECT exchangeShortName, count(*) AS instruments, max(rank) AS max_rank,
+       min(symbol) AS first_symbol, max(symbol) AS last_symbol
+FROM ({LISTING_SILVER_SQL}) GROUP BY exchangeShortName
+"""
+
+LISTING_KEY_REJECTS_SQL = """
+SELECT fetched_at, request_id, name, price, 'null_symbol' AS reason FROM etf_listing WHERE symbol IS NULL
+"""
+
+# Symbols repeated within a snapshot; versions counts distinct value tuples (null = null, NaN = NaN).
+LISTING_DUPLICATE_KEYS_SQL = """
+SELECT fetched_at, symbol, count(*) AS rows,
+       count(DISTINCT (coalesce(name, '<null>'), coalesce(CAST(price AS VARCHAR), '<null>'),
+                       coalesce(exchange, '<null>'), coalesce(exchangeShortName, '<null>'),
+                       coalesce(type, '<null>'))) AS versions,
+       versions > 1 AS conflicting
+FROM etf_listing WHERE symbol IS NOT NULL GROUP BY fetched_at, symbol HAVING count(*) > 1
+"""
+
+LISTING_DELISTED_SQL = """
+WITH latest AS (SELECT max(fetched_at) AS t FROM etf_listing),
+listed AS (SELECT symbol, max(fetched_at) AS last_seen, count(DISTINCT fetched_at) AS snapshots
+           FROM etf_listing WHERE symbol IS NOT NULL GROUP BY symbol)
+SELECT symbol, last_seen, snapshots FROM listed, latest WHERE last_seen < latest.t
+"""
