@@ -8,7 +8,7 @@ turned into a UTC instant (null when the text gives no time).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import (
@@ -37,6 +37,17 @@ def series_zones(tracked: DataFrame) -> DataFrame:
     return tracked.groupBy(*SERIES_KEYS).agg(F.min_by("source_tz", "series_id").alias("source_tz"))
 
 
+def batch_arrivals(bars: DataFrame, batch: str = BATCH, at: str = "fetched_at") -> DataFrame:
+    """Bars with `at` set to their batch's earliest `at`, so that every batch applies as one unit.
+
+    A fetch normally carries one arrival time; should its rows carry
+    several, the batch is placed where it began to arrive. The per-batch
+    table has one row per fetch and is joined back on the batch id.
+    """
+    arrivals = bars.groupBy(batch).agg(F.min(at).alias("_arrived"))
+    return bars.join(arrivals, batch).withColumn(at, F.col("_arrived")).drop("_arrived")
+
+
 def with_bar_time(bars: DataFrame, tracked: DataFrame) -> DataFrame:
     """Bars with `source_tz` (UTC when the series is not configured) and `ts`, the bar time."""
     zoned = bars.join(series_zones(tracked), SERIES_KEYS, "left").withColumn(
@@ -62,9 +73,28 @@ def newer_only_load(timed: DataFrame, target: DataFrame | None = None, batch: st
     """Rows a strict newer-than-mark replay of every batch appends to `target`.
 
     Columns: series, `ts`, the batch column and the bar values.
+
+    A time is accepted only from the first batch holding it (later batches'
+    marks are at least that time), and only if it is newer than that batch's
+    mark. The mark before a batch, the newest time of all earlier batches,
+    equals the newest first arrival of earlier batches, since every time of
+    an earlier batch arrived first in it or before it. So the bars are
+    reduced once to first arrivals (map-side combined), and the per-batch
+    marks come from that reduced table, which the plan reads twice through a
+    reused exchange instead of scanning the bars again.
     """
-    marks = replay_marks(timed, target, batch, order)
-    return accept_newer(timed, marks, SERIES_KEYS, batch, TIME, BAR_VALUES)
+    order = list(dict.fromkeys([*(order or BATCH_ORDER), batch]))
+    rows = timed.where(F.col(TIME).isNotNull())
+    first = earliest_per_key(rows, [*SERIES_KEYS, TIME], order, [*order, *BAR_VALUES])
+    per_batch = first.groupBy(*SERIES_KEYS, *order).agg(F.max(TIME).alias("_newest"))
+    earlier = Window.partitionBy(*SERIES_KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.withColumn("mark", F.max("_newest").over(earlier)).drop("_newest")
+    if target is not None:
+        stored_marks = high_water_marks(target, SERIES_KEYS, "date", "_stored")
+        marks = marks.join(stored_marks, SERIES_KEYS, "left").withColumn("mark", F.greatest("mark", "_stored"))
+    accepted = first.join(marks.select(*SERIES_KEYS, *order, "mark"), [*SERIES_KEYS, *order])
+    accepted = accepted.where(F.col("mark").isNull() | (F.col(TIME) > F.col("mark")))
+    return accepted.select(*SERIES_KEYS, TIME, batch, *BAR_VALUES)
 
 
 def insert_only_load(timed: DataFrame) -> DataFrame:

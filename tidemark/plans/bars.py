@@ -38,7 +38,7 @@ RUN_TIME = datetime(2026, 4, 5, 6, 17, 0)
 def timed_bars(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Fetched bars with their series zone and bar time `ts`."""
     utc_session(spark)
-    bars = read_landing(spark, landing_dir, "price_bars")
+    bars = ops.batch_arrivals(read_landing(spark, landing_dir, "price_bars"))
     tracked = read_landing(spark, landing_dir, "tracked_series")
     return ops.with_bar_time(bars, tracked)
 
@@ -321,14 +321,17 @@ __all__ = [name for name in dir() if not name.startswith("_")] + ["BAR_COLUMNS"]
 
 # Reference SQL (DuckDB dialect, UTC session) stating what the incremental bar load returns.
 
-# Bar time: date text in the series' zone (its entry with the smallest series_id, else UTC).
+# Bar time: date text in the series' zone (its entry with the smallest series_id, else UTC);
+# a batch is placed at its earliest fetch time.
 TIMED_BARS_SQL = r"""
 WITH zones AS (
     SELECT symbol, timeframe, arg_min(source_tz, series_id) AS tz FROM tracked_series GROUP BY symbol, timeframe
+), arrivals AS (
+    SELECT request_id, min(fetched_at) AS arrived FROM price_bars GROUP BY request_id
 )
-SELECT b.*, CASE WHEN regexp_full_match(b.date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+SELECT b.* REPLACE (a.arrived AS fetched_at), CASE WHEN regexp_full_match(b.date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
                  THEN timezone(coalesce(z.tz, 'UTC'), try_cast(b.date AS TIMESTAMP)) END AS ts
-FROM price_bars b LEFT JOIN zones z USING (symbol, timeframe)
+FROM price_bars b JOIN arrivals a USING (request_id) LEFT JOIN zones z USING (symbol, timeframe)
 """
 
 # Bronze: each batch keeps its timed rows strictly newer than the newest time of all earlier batches
