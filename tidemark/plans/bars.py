@@ -47,20 +47,29 @@ def load_bronze(spark: SparkSession, timed: DataFrame, bronze_path: str, log_pat
                 batch: str = ops.BATCH, order: list[str] | None = None) -> DataFrame:
     """Append the newer-than-mark rows of every batch to bronze, then log the cursors.
 
-    The replay runs once: its accepted rows are written to a staging table
-    beside bronze (which also cuts the lineage), then appended from there; an
-    empty run writes nothing to bronze. Only after the data write does each
+    The replay runs once. On the first load it creates bronze; later, its
+    accepted rows are written to a staging table beside bronze (which also
+    cuts the lineage), then appended from there; an empty run writes nothing
+    to bronze. Only after the data write does each
     series that received a timed row log its newest received bar time,
     whether or not the load accepted it. Returns the staged rows (bronze
     columns). Untimed rows are rejected.
     """
     target = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path) if table_exists(spark, bronze_path) else None
     accepted = ops.newer_only_load(timed, target, batch, order)
-    staging = f"{bronze_path}.staged-{uuid.uuid4().hex[:12]}"
-    write_table(ops.stored(accepted), staging)
-    staged = spark.read.schema(BRONZE_SCHEMA).parquet(staging)
-    append_rows(spark, staged, bronze_path)
-    cursor_log.append_cursors(spark, ops.cursor_rows(timed.where(F.col(ops.TIME).isNotNull())), log_path)
+    if target is None:
+        # First load: the table is created from the replay, and a series' newest
+        # received time is always accepted, so the cursors come from the table.
+        write_table(ops.stored(accepted), bronze_path)
+        staged = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
+        cursors = ops.cursor_rows(staged, "date")
+    else:
+        staging = f"{bronze_path}.staged-{uuid.uuid4().hex[:12]}"
+        write_table(ops.stored(accepted), staging)
+        staged = spark.read.schema(BRONZE_SCHEMA).parquet(staging)
+        append_rows(spark, staged, bronze_path)
+        cursors = ops.cursor_rows(timed.where(F.col(ops.TIME).isNotNull()))
+    cursor_log.append_cursors(spark, cursors, log_path)
     return staged
 
 

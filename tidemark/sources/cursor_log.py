@@ -28,8 +28,12 @@ def append_jdbc(rows: DataFrame, url: str, table: str, **options: str) -> None:
 
 
 def append_cursors(spark: SparkSession, rows: DataFrame, path: str) -> bool:
-    """Append cursor rows to a stored log (created on first use). Call only after the data write."""
-    return append_rows(spark, rows.select(*EXTRACTION_LOG.fieldNames()), path)
+    """Append cursor rows to a stored log (created on first use). Call only after the data write.
+
+    An empty set of rows appends nothing; it is not checked first, which
+    would compute the rows twice.
+    """
+    return append_rows(spark, rows.select(*EXTRACTION_LOG.fieldNames()), path, skip_empty=False)
 
 
 def process_rows(log: DataFrame, process: str = PROCESS) -> DataFrame:
