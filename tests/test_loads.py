@@ -37,6 +37,13 @@ CASES = [
     (bars.bars_upsert_corrections, bars.BARS_UPSERT_SQL),
     (bars.bars_silver_load, bars.BARS_SILVER_SQL),
     (bars.batch_cursor, bars.BATCH_CURSOR_SQL),
+    (bars.bars_merge_audit, bars.BARS_MERGE_AUDIT_SQL),
+    (bars.bars_late_batches, bars.BARS_LATE_BATCHES_SQL),
+    (bars.bars_revisions, bars.BARS_REVISIONS_SQL),
+    (bars.profile_bad_dates, bars.BARS_PROFILE_BAD_DATES_SQL),
+    (bars.series_fetch_history, bars.SERIES_FETCH_HISTORY_SQL),
+    (bars.untracked_bars, bars.UNTRACKED_BARS_SQL),
+    (bars.tracked_series_conflicts, bars.TRACKED_SERIES_CONFLICTS_SQL),
     (listing.listing_exchange_counts, listing.LISTING_EXCHANGE_COUNTS_SQL),
     (listing.listing_key_rejects, listing.LISTING_KEY_REJECTS_SQL),
     (listing.listing_duplicate_keys, listing.LISTING_DUPLICATE_KEYS_SQL),

@@ -23,7 +23,7 @@ from tidemark.functions.times import (
     utc_day,
 )
 from tidemark.functions.values import missing
-from tidemark.operators.merge import accept_newer, batch_marks, earliest_per_key, high_water_marks, latest_per_key
+from tidemark.operators.merge import batch_marks, earliest_per_key, high_water_marks, latest_per_key
 from tidemark.operators.numbering import number_rows
 from tidemark.sources.landing import BAR_COLUMNS, BAR_VALUES, SERIES_KEYS
 
@@ -112,8 +112,7 @@ def upsert_load(timed: DataFrame) -> DataFrame:
 def merge_audit(timed: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Per batch: rows, untimed, not newer than the mark, repeated and accepted."""
     marks = replay_marks(timed, target).select(*SERIES_KEYS, BATCH, "mark")
-    accepted = accept_newer(timed, replay_marks(timed, target), SERIES_KEYS, BATCH, TIME, BAR_VALUES)
-    acc = accepted.groupBy(BATCH, *SERIES_KEYS).agg(F.count(F.lit(1)).alias("accepted"))
+    acc = newer_only_load(timed, target).groupBy(BATCH, *SERIES_KEYS).agg(F.count(F.lit(1)).alias("accepted"))
     rows = timed.join(marks, [*SERIES_KEYS, BATCH], "left")
     t = F.col(TIME)
     newer = t.isNotNull() & (F.col("mark").isNull() | (t > F.col("mark")))

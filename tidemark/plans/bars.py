@@ -343,17 +343,22 @@ SELECT b.* REPLACE (a.arrived AS fetched_at), CASE WHEN regexp_full_match(b.date
 FROM price_bars b JOIN arrivals a USING (request_id) LEFT JOIN zones z USING (symbol, timeframe)
 """
 
-# Bronze: each batch keeps its timed rows strictly newer than the newest time of all earlier batches
-# of its series, one per time (greatest values among differing copies).
-BARS_BRONZE_SQL = f"""
+# Per batch with timed rows: its arrival, timed row count, oldest and newest time, and the series
+# mark when it arrives (the newest time of all earlier batches).
+BATCH_MARKS_SQL = f"""
 WITH timed AS ({TIMED_BARS_SQL}), batches AS (
-    SELECT symbol, timeframe, request_id, fetched_at, max(ts) AS newest
+    SELECT symbol, timeframe, request_id, fetched_at, count(*) AS timed_rows, min(ts) AS oldest, max(ts) AS newest
     FROM timed WHERE ts IS NOT NULL GROUP BY symbol, timeframe, request_id, fetched_at
-), marks AS (
-    SELECT *, max(newest) OVER (PARTITION BY symbol, timeframe ORDER BY fetched_at, request_id
-                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
-    FROM batches
-), accepted AS (
+)
+SELECT *, max(newest) OVER (PARTITION BY symbol, timeframe ORDER BY fetched_at, request_id
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+FROM batches
+"""
+
+# Rows each batch adds: timed rows strictly newer than its mark, one per time (greatest values
+# among differing copies), with the batch's request_id.
+BARS_ACCEPTED_SQL = f"""
+WITH timed AS ({TIMED_BARS_SQL}), marks AS ({BATCH_MARKS_SQL}), accepted AS (
     SELECT t.*, row_number() OVER (
         PARTITION BY t.symbol, t.timeframe, t.ts
         ORDER BY t.open DESC NULLS LAST, t.low DESC NULLS LAST, t.high DESC NULLS LAST,
@@ -361,7 +366,11 @@ WITH timed AS ({TIMED_BARS_SQL}), batches AS (
     FROM timed t JOIN marks m USING (symbol, timeframe, request_id)
     WHERE t.ts IS NOT NULL AND (m.mark IS NULL OR t.ts > m.mark)
 )
-SELECT symbol, timeframe, ts AS date, open, low, high, close, volume FROM accepted WHERE pick = 1
+SELECT request_id, symbol, timeframe, ts, open, low, high, close, volume FROM accepted WHERE pick = 1
+"""
+
+BARS_BRONZE_SQL = f"""
+SELECT symbol, timeframe, ts AS date, open, low, high, close, volume FROM ({BARS_ACCEPTED_SQL})
 """
 
 SERIES_HIGH_WATER_MARK_SQL = f"""
@@ -403,3 +412,68 @@ BATCH_CURSOR_SQL = f"""
 SELECT request_id, symbol, timeframe, max(ts) AS cursor, count(*) AS timed_rows
 FROM ({TIMED_BARS_SQL}) WHERE ts IS NOT NULL GROUP BY request_id, symbol, timeframe
 """
+
+BARS_MERGE_AUDIT_SQL = f"""
+WITH timed AS ({TIMED_BARS_SQL}), marks AS ({BATCH_MARKS_SQL}), acc AS (
+    SELECT request_id, symbol, timeframe, count(*) AS accepted FROM ({BARS_ACCEPTED_SQL})
+    GROUP BY request_id, symbol, timeframe
+), per_batch AS (
+    SELECT t.request_id, t.symbol, t.timeframe, count(*) AS rows,
+           count(*) FILTER (WHERE t.ts IS NULL) AS untimed,
+           count(*) FILTER (WHERE t.ts IS NOT NULL AND m.mark IS NOT NULL AND t.ts <= m.mark) AS not_newer,
+           count(*) FILTER (WHERE t.ts IS NOT NULL AND (m.mark IS NULL OR t.ts > m.mark)) AS newer
+    FROM timed t LEFT JOIN marks m USING (symbol, timeframe, request_id)
+    GROUP BY t.request_id, t.symbol, t.timeframe
+)
+SELECT p.request_id, p.symbol, p.timeframe, p.rows, p.untimed, p.not_newer,
+       p.newer - coalesce(a.accepted, 0) AS repeated, coalesce(a.accepted, 0) AS accepted
+FROM per_batch p LEFT JOIN acc a USING (request_id, symbol, timeframe)
+"""
+
+BARS_LATE_BATCHES_SQL = f"""
+SELECT request_id, symbol, timeframe, fetched_at, timed_rows, oldest, newest, mark
+FROM ({BATCH_MARKS_SQL}) WHERE mark IS NOT NULL AND newest <= mark
+"""
+
+# Keys in several batches with differing values; first/last close by batch order (then close).
+BARS_REVISIONS_SQL = f"""
+SELECT symbol, timeframe, ts AS date,
+       count(DISTINCT (coalesce(CAST(open AS VARCHAR), '~'), coalesce(CAST(low AS VARCHAR), '~'),
+                       coalesce(CAST(high AS VARCHAR), '~'), coalesce(CAST(close AS VARCHAR), '~'),
+                       coalesce(CAST(volume AS VARCHAR), '~'))) AS versions,
+       count(DISTINCT request_id) AS batches,
+       first(close ORDER BY fetched_at, request_id, close NULLS FIRST) AS first_close,
+       last(close ORDER BY fetched_at, request_id, close NULLS FIRST) AS last_close
+FROM ({TIMED_BARS_SQL}) WHERE ts IS NOT NULL
+GROUP BY symbol, timeframe, ts HAVING batches > 1 AND versions > 1
+"""
+
+BARS_PROFILE_BAD_DATES_SQL = f"""
+SELECT request_id, symbol, timeframe, count(*) AS rows, count(*) FILTER (WHERE date IS NULL) AS null_dates,
+       count(*) FILTER (WHERE date IS NOT NULL AND ts IS NULL) AS unparsed
+FROM ({TIMED_BARS_SQL}) GROUP BY request_id, symbol, timeframe
+HAVING null_dates + unparsed > 0
+"""
+
+SERIES_FETCH_HISTORY_SQL = """
+WITH per_batch AS (
+    SELECT symbol, timeframe, request_id, count(*) AS n, min(fetched_at) AS f0, max(fetched_at) AS f1
+    FROM price_bars GROUP BY symbol, timeframe, request_id
+)
+SELECT symbol, timeframe, count(*) AS batches, sum(n) AS rows, min(f0) AS first_fetch, max(f1) AS last_fetch,
+       max(n) AS max_batch_rows
+FROM per_batch GROUP BY symbol, timeframe
+"""
+
+UNTRACKED_BARS_SQL = """
+WITH entries AS (SELECT symbol, timeframe, bool_or(enabled) AS any_enabled FROM tracked_series GROUP BY symbol, timeframe)
+SELECT b.symbol, b.timeframe, count(*) AS rows, any_value(e.any_enabled) IS NOT NULL AS has_disabled_entry
+FROM price_bars b LEFT JOIN entries e USING (symbol, timeframe)
+GROUP BY b.symbol, b.timeframe HAVING NOT coalesce(any_value(e.any_enabled), false)
+"""
+
+TRACKED_SERIES_CONFLICTS_SQL = """
+SELECT symbol, timeframe, count(*) AS entries, count(*) FILTER (WHERE enabled) AS enabled_entries,
+       list(series_id ORDER BY series_id) AS series_ids, list(DISTINCT source_tz ORDER BY source_tz) AS tz_values
+FROM tracked_series GROUP BY symbol, timeframe HAVING count(*) > 1
+"""
