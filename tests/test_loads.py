@@ -40,6 +40,10 @@ CASES = [
     (bars.bars_merge_audit, bars.BARS_MERGE_AUDIT_SQL),
     (bars.bars_late_batches, bars.BARS_LATE_BATCHES_SQL),
     (bars.bars_revisions, bars.BARS_REVISIONS_SQL),
+    (bars.bars_off_grid_rows, bars.BARS_OFF_GRID_ROWS_SQL),
+    (bars.bars_gap_report, bars.BARS_GAP_REPORT_SQL),
+    (bars.bars_daily_completeness, bars.BARS_DAILY_COMPLETENESS_SQL),
+    (bars.bars_quality_quarantine, bars.BARS_QUALITY_QUARANTINE_SQL),
     (bars.profile_bad_dates, bars.BARS_PROFILE_BAD_DATES_SQL),
     (bars.series_fetch_history, bars.SERIES_FETCH_HISTORY_SQL),
     (bars.untracked_bars, bars.UNTRACKED_BARS_SQL),

@@ -286,7 +286,7 @@ def quality_quarantine(timed: DataFrame) -> DataFrame:
         ("negative_volume", F.coalesce(F.col("volume") < 0, F.lit(False))),
         ("no_time", F.col(TIME).isNull()),
     ]
-    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())
+    reasons = F.array_sort(F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull()))
     return timed.select(BATCH, *SERIES_KEYS, "date", reasons.alias("reasons")).where(F.size("reasons") > 0)
 
 

@@ -477,3 +477,72 @@ SELECT symbol, timeframe, count(*) AS entries, count(*) FILTER (WHERE enabled) A
        list(series_id ORDER BY series_id) AS series_ids, list(DISTINCT source_tz ORDER BY source_tz) AS tz_values
 FROM tracked_series GROUP BY symbol, timeframe HAVING count(*) > 1
 """
+
+# Bar grid: step per timeframe in minutes; a grid time is a whole number of steps after a UTC midnight.
+_GRID_SQL = f"""
+WITH steps(timeframe, step) AS (
+    VALUES ('1min', 1), ('15min', 15), ('30min', 30), ('1hour', 60), ('4hour', 240), ('1day', 1440)
+)
+SELECT b.*, s.step, CAST(s.step AS BIGINT) * 60000000 AS step_us,
+       epoch_us(b.date) % 86400000000 % (CAST(s.step AS BIGINT) * 60000000) AS offset_us
+FROM ({BARS_BRONZE_SQL}) b JOIN steps s USING (timeframe)
+"""
+
+BARS_OFF_GRID_ROWS_SQL = f"""
+SELECT symbol, timeframe, date, offset_us // 1000000 AS offset_seconds FROM ({_GRID_SQL}) WHERE offset_us <> 0
+"""
+
+BARS_GAP_REPORT_SQL = f"""
+WITH grid AS (SELECT * FROM ({_GRID_SQL}) WHERE offset_us = 0), bounds AS (
+    SELECT symbol, timeframe, any_value(step) AS step, min(date) AS lo, max(date) AS hi
+    FROM grid GROUP BY symbol, timeframe HAVING count(*) >= 2
+), slots AS (
+    SELECT symbol, timeframe, unnest(generate_series(lo, hi, to_minutes(step))) AS missing FROM bounds
+)
+SELECT s.symbol, s.timeframe, s.missing FROM slots s
+WHERE NOT EXISTS (SELECT 1 FROM grid g WHERE g.symbol = s.symbol AND g.timeframe = s.timeframe AND g.date = s.missing)
+"""
+
+BARS_DAILY_COMPLETENESS_SQL = f"""
+WITH grid AS ({_GRID_SQL}), bounds AS (
+    SELECT symbol, timeframe, any_value(step_us) AS step_us, min(date) AS oldest, max(date) AS newest,
+           epoch_us(min(date) FILTER (WHERE offset_us = 0)) AS glo, epoch_us(max(date) FILTER (WHERE offset_us = 0)) AS ghi
+    FROM grid GROUP BY symbol, timeframe
+), days AS (
+    SELECT symbol, timeframe, step_us, glo, ghi,
+           unnest(generate_series(CAST(oldest AS DATE), CAST(newest AS DATE), INTERVAL 1 DAY)) AS day_ts
+    FROM bounds
+), spans AS (
+    SELECT *, CAST(day_ts AS DATE) AS day, greatest(epoch_us(day_ts), glo) AS lo,
+           least(epoch_us(day_ts) + 86400000000 - step_us, ghi) AS hi
+    FROM days
+), per_day AS (
+    SELECT symbol, timeframe, CAST(date AS DATE) AS day, count(*) FILTER (WHERE offset_us = 0) AS present,
+           count(*) FILTER (WHERE offset_us <> 0) AS off_grid
+    FROM grid GROUP BY symbol, timeframe, CAST(date AS DATE)
+)
+SELECT s.symbol, s.timeframe, s.day,
+       CASE WHEN s.glo IS NULL OR s.hi < s.lo THEN 0 ELSE (s.hi - s.lo) // s.step_us + 1 END AS expected,
+       coalesce(p.present, 0) AS present, coalesce(p.off_grid, 0) AS off_grid
+FROM spans s LEFT JOIN per_day p USING (symbol, timeframe, day)
+"""
+
+BARS_QUALITY_QUARANTINE_SQL = f"""
+WITH checked AS (
+    SELECT request_id, symbol, timeframe, date,
+           open IS NULL OR isnan(open) OR low IS NULL OR isnan(low) OR high IS NULL OR isnan(high)
+               OR close IS NULL OR isnan(close) AS no_price,
+           low > least(open, close) AS low_above, high < greatest(open, close) AS high_below,
+           coalesce(volume < 0, false) AS neg_volume, ts IS NULL AS no_time
+    FROM ({TIMED_BARS_SQL})
+), listed AS (
+    SELECT request_id, symbol, timeframe, date, list_sort(list_filter([
+        CASE WHEN NOT no_price AND low_above THEN 'low_above_body' END,
+        CASE WHEN NOT no_price AND high_below THEN 'high_below_body' END,
+        CASE WHEN no_price THEN 'missing_price' END,
+        CASE WHEN neg_volume THEN 'negative_volume' END,
+        CASE WHEN no_time THEN 'no_time' END], lambda x: x IS NOT NULL)) AS reasons
+    FROM checked
+)
+SELECT * FROM listed WHERE len(reasons) > 0
+"""
