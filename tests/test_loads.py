@@ -52,6 +52,14 @@ CASES = [
     (listing.listing_key_rejects, listing.LISTING_KEY_REJECTS_SQL),
     (listing.listing_duplicate_keys, listing.LISTING_DUPLICATE_KEYS_SQL),
     (listing.listing_delisted, listing.LISTING_DELISTED_SQL),
+    (listing.listing_snapshot_changes, listing.LISTING_SNAPSHOT_CHANGES_SQL),
+    (listing.listing_history_intervals, listing.LISTING_HISTORY_INTERVALS_SQL),
+    (listing.listing_snapshot_sizes, listing.LISTING_SNAPSHOT_SIZES_SQL),
+    (listing.listing_merge_audit, listing.LISTING_MERGE_AUDIT_SQL),
+    (listing.listing_name_anomalies, listing.LISTING_NAME_ANOMALIES_SQL),
+    (listing.listing_suffix_mismatch, listing.LISTING_SUFFIX_MISMATCH_SQL),
+    (listing.listing_silver_preview, listing.LISTING_SILVER_PREVIEW_SQL),
+    (listing.profile_nulls, listing.PROFILE_NULLS_SQL),
 ]
 
 

@@ -208,3 +208,131 @@ listed AS (SELECT symbol, max(fetched_at) AS last_seen, count(DISTINCT fetched_a
            FROM etf_listing WHERE symbol IS NOT NULL GROUP BY symbol)
 SELECT symbol, last_seen, snapshots FROM listed, latest WHERE last_seen < latest.t
 """
+
+# Snapshots in fetched_at order, numbered from 1.
+_SNAPSHOTS_SQL = """
+SELECT fetched_at, row_number() OVER (ORDER BY fetched_at) AS snap FROM (SELECT DISTINCT fetched_at FROM etf_listing)
+"""
+
+# One row per snapshot and non-null symbol: the greatest price (null and NaN lowest), then greatest values.
+_REDUCED_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY fetched_at, symbol
+        ORDER BY (price IS NOT NULL AND NOT isnan(price)) DESC,
+                 CASE WHEN price IS NOT NULL AND NOT isnan(price) THEN price END DESC NULLS LAST,
+                 name DESC NULLS LAST, price DESC NULLS LAST, exchange DESC NULLS LAST,
+                 exchangeShortName DESC NULLS LAST, type DESC NULLS LAST) AS pick
+    FROM etf_listing WHERE symbol IS NOT NULL
+)
+SELECT r.fetched_at, s.snap, r.symbol, r.name, r.price, r.exchange, r.exchangeShortName, r.type
+FROM ranked r JOIN ({_SNAPSHOTS_SQL}) s USING (fetched_at) WHERE pick = 1
+"""
+
+_SAME_VALUES_SQL = """(a.name IS NOT DISTINCT FROM b.name AND a.price IS NOT DISTINCT FROM b.price
+     AND a.exchange IS NOT DISTINCT FROM b.exchange AND a.exchangeShortName IS NOT DISTINCT FROM b.exchangeShortName
+     AND a.type IS NOT DISTINCT FROM b.type)"""
+
+LISTING_SNAPSHOT_CHANGES_SQL = f"""
+WITH r AS ({_REDUCED_SQL}), snaps AS ({_SNAPSHOTS_SQL}), last AS (SELECT max(snap) AS m FROM snaps),
+pairs AS (
+    SELECT coalesce(b.snap, a.snap + 1) AS pair, coalesce(b.symbol, a.symbol) AS symbol,
+           CASE WHEN a.symbol IS NULL THEN 'added' WHEN b.symbol IS NULL THEN 'removed'
+                WHEN NOT {_SAME_VALUES_SQL} THEN 'changed' END AS change,
+           a.price AS old_price, b.price AS new_price
+    FROM (SELECT * FROM r, last WHERE snap < last.m) a
+    FULL OUTER JOIN (SELECT * FROM r WHERE snap > 1) b ON a.symbol = b.symbol AND a.snap + 1 = b.snap
+)
+SELECT s.fetched_at, p.symbol, p.change, p.old_price, p.new_price
+FROM pairs p JOIN snaps s ON s.snap = p.pair WHERE p.change IS NOT NULL
+"""
+
+LISTING_HISTORY_INTERVALS_SQL = f"""
+WITH r AS ({_REDUCED_SQL}), snaps AS ({_SNAPSHOTS_SQL}), flagged AS (
+    SELECT b.*, CASE WHEN a.symbol IS NULL OR NOT {_SAME_VALUES_SQL} THEN 1 ELSE 0 END AS starts
+    FROM r b LEFT JOIN r a ON a.symbol = b.symbol AND a.snap + 1 = b.snap
+), versioned AS (
+    SELECT *, sum(starts) OVER (PARTITION BY symbol ORDER BY snap ROWS UNBOUNDED PRECEDING) AS version FROM flagged
+), runs AS (
+    SELECT symbol, version, min(snap) AS first_snap, max(snap) AS last_snap,
+           first(name ORDER BY snap) AS name, first(price ORDER BY snap) AS price,
+           first(exchange ORDER BY snap) AS exchange, first(exchangeShortName ORDER BY snap) AS exchangeShortName,
+           first(type ORDER BY snap) AS type
+    FROM versioned GROUP BY symbol, version
+)
+SELECT runs.symbol, f.fetched_at AS valid_from, t.fetched_at AS valid_to, name, price, exchange, exchangeShortName,
+       type, t.fetched_at IS NULL AS is_current
+FROM runs JOIN snaps f ON f.snap = runs.first_snap LEFT JOIN snaps t ON t.snap = runs.last_snap + 1
+"""
+
+LISTING_SNAPSHOT_SIZES_SQL = f"""
+WITH snaps AS ({_SNAPSHOTS_SQL}),
+present AS (SELECT DISTINCT l.fetched_at, s.snap, l.symbol FROM etf_listing l JOIN snaps s USING (fetched_at)
+            WHERE l.symbol IS NOT NULL),
+counts AS (SELECT fetched_at, count(*) AS rows, count(*) FILTER (WHERE symbol IS NULL) AS null_symbols
+           FROM etf_listing GROUP BY fetched_at),
+dist AS (SELECT fetched_at, count(*) AS n FROM present GROUP BY fetched_at),
+new AS (SELECT snap, count(*) AS n FROM (SELECT symbol, min(snap) AS snap FROM present GROUP BY symbol) GROUP BY snap),
+dropped AS (SELECT a.snap + 1 AS snap, count(*) AS n FROM present a
+            WHERE NOT EXISTS (SELECT 1 FROM present b WHERE b.symbol = a.symbol AND b.snap = a.snap + 1)
+            GROUP BY a.snap)
+SELECT s.fetched_at, c.rows, c.null_symbols, coalesce(d.n, 0) AS distinct_symbols,
+       c.rows - c.null_symbols - coalesce(d.n, 0) AS repeated_rows, coalesce(n.n, 0) AS new_symbols,
+       coalesce(x.n, 0) AS dropped_symbols
+FROM snaps s JOIN counts c USING (fetched_at) LEFT JOIN dist d USING (fetched_at)
+LEFT JOIN new n ON n.snap = s.snap LEFT JOIN dropped x ON x.snap = s.snap
+"""
+
+# The latest snapshot upserted into the load of all earlier ones.
+LISTING_MERGE_AUDIT_SQL = """
+WITH latest AS (SELECT max(fetched_at) AS t FROM etf_listing),
+src AS (SELECT DISTINCT symbol FROM etf_listing, latest WHERE fetched_at = latest.t AND symbol IS NOT NULL),
+tgt AS (SELECT DISTINCT symbol FROM etf_listing, latest WHERE fetched_at < latest.t AND symbol IS NOT NULL),
+counts AS (
+    SELECT (SELECT count(*) FROM src) AS source_rows,
+           (SELECT count(*) FROM etf_listing, latest WHERE fetched_at = latest.t AND symbol IS NULL) AS rejected,
+           (SELECT count(*) FROM src WHERE NOT EXISTS (SELECT 1 FROM tgt WHERE tgt.symbol = src.symbol)) AS inserted,
+           (SELECT count(*) FROM src WHERE EXISTS (SELECT 1 FROM tgt WHERE tgt.symbol = src.symbol)) AS updated,
+           (SELECT count(*) FROM tgt WHERE NOT EXISTS (SELECT 1 FROM src WHERE src.symbol = tgt.symbol)) AS kept
+)
+SELECT *, inserted + updated + kept AS output_rows FROM counts
+"""
+
+# White space: Unicode white space (as Java's \\s with UNICODE_CHARACTER_CLASS) plus U+001C..U+001F.
+_SPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
+
+LISTING_NAME_ANOMALIES_SQL = f"""
+WITH flagged AS (
+    SELECT symbol, CAST(length(name) AS INTEGER) AS name_length, name IS NULL AS missing,
+           coalesce(regexp_matches(name, '^{_SPACE_CLASS}'), false) AS leading_blank,
+           coalesce(regexp_matches(name, '{_SPACE_CLASS}$'), false) AS trailing_blank,
+           coalesce(regexp_matches(name, '[^\\x00-\\x7F]'), false) AS non_ascii,
+           coalesce(length(name) > 100, false) AS long_name
+    FROM ({LISTING_BRONZE_SQL})
+)
+SELECT * FROM flagged WHERE missing OR leading_blank OR trailing_blank OR non_ascii OR long_name
+"""
+
+LISTING_SUFFIX_MISMATCH_SQL = f"""
+WITH b AS ({LISTING_BRONZE_SQL}), checked AS (
+    SELECT b.symbol, b.exchangeShortName, e.symbol_suffix AS expected_suffix,
+           CASE WHEN b.exchangeShortName IS NULL THEN 'no_exchange'
+                WHEN e.exchange_code IS NULL THEN 'unknown_exchange'
+                WHEN regexp_extract(b.symbol, '(\\.[^.]*)$', 1) <> e.symbol_suffix THEN 'suffix_mismatch' END AS reason
+    FROM b LEFT JOIN exchanges e ON e.exchange_code = b.exchangeShortName
+)
+SELECT * FROM checked WHERE reason IS NOT NULL
+"""
+
+LISTING_SILVER_PREVIEW_SQL = f"""
+SELECT row_number() OVER (ORDER BY exchangeShortName, rank) AS position, symbol, name, price, exchangeShortName, ID, rank
+FROM ({LISTING_SILVER_SQL}) ORDER BY position LIMIT 60
+"""
+
+PROFILE_NULLS_SQL = " UNION ALL ".join(
+    f"SELECT fetched_at, '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {cond}) AS missing "
+    f"FROM etf_listing GROUP BY fetched_at"
+    for c, cond in [("request_id", "request_id IS NULL"), ("symbol", "symbol IS NULL"), ("name", "name IS NULL"),
+                    ("price", "price IS NULL OR isnan(price)"), ("exchange", "exchange IS NULL"),
+                    ("exchangeShortName", "exchangeShortName IS NULL"), ("type", "type IS NULL")]
+)
