@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same
 from tidemark.plans import bars, listing
+from tidemark.sources import responses
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -60,6 +61,14 @@ CASES = [
     (listing.listing_suffix_mismatch, listing.LISTING_SUFFIX_MISMATCH_SQL),
     (listing.listing_silver_preview, listing.LISTING_SILVER_PREVIEW_SQL),
     (listing.profile_nulls, listing.PROFILE_NULLS_SQL),
+    (bars.response_rejects, responses.RESPONSE_REJECTS_SQL),
+    (bars.response_retries, responses.RESPONSE_RETRIES_SQL),
+    (bars.responses_to_records, responses.RESPONSES_TO_RECORDS_SQL),
+    (listing.listing_payload_records, responses.LISTING_PAYLOAD_RECORDS_SQL),
+    (listing.listing_landed_ingest, listing.LISTING_LANDED_INGEST_SQL),
+    (bars.bars_landed_ingest, bars.BARS_LANDED_INGEST_SQL),
+    (bars.bars_cursor_advance, bars.BARS_CURSOR_ADVANCE_SQL),
+    (bars.bars_silver_increment, bars.BARS_SILVER_INCREMENT_SQL),
 ]
 
 

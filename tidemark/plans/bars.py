@@ -21,7 +21,7 @@ from tidemark.operators import bars as ops
 from tidemark.plans.workspace import run_folder, utc_session
 from tidemark.sources import cursor_log
 from tidemark.sources.landing import BAR_COLUMNS, BAR_VALUES, PRICE_BARS, SERIES_KEYS, read_landing
-from tidemark.sources.responses import bar_records, rejects
+from tidemark.sources.responses import RESPONSES_TO_RECORDS_SQL, bar_records, rejects
 from tidemark.sources.tables import append_rows, table_exists, write_table
 
 BRONZE_SCHEMA = StructType(
@@ -546,3 +546,53 @@ WITH checked AS (
 )
 SELECT * FROM listed WHERE len(reasons) > 0
 """
+
+# Records of usable landed chart responses with their bar time (series zone as for fetched bars).
+LANDED_TIMED_SQL = rf"""
+WITH zones AS (
+    SELECT symbol, timeframe, arg_min(source_tz, series_id) AS tz FROM tracked_series GROUP BY symbol, timeframe
+)
+SELECT r.*, a.received_at,
+       CASE WHEN regexp_full_match(r.date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?')
+            THEN timezone(coalesce(z.tz, 'UTC'), try_cast(r.date AS TIMESTAMP)) END AS ts
+FROM ({RESPONSES_TO_RECORDS_SQL}) r JOIN (SELECT response_id, received_at FROM api_responses) a USING (response_id)
+LEFT JOIN zones z ON z.symbol = r.symbol AND z.timeframe = r.timeframe
+"""
+
+# The landed run over bronze: each response is a batch in (received_at, response_id) order, starting
+# from bronze's per-series marks; only the rows it adds.
+BARS_LANDED_INGEST_SQL = f"""
+WITH timed AS ({LANDED_TIMED_SQL}),
+stored AS (SELECT symbol, timeframe, max(date) AS stored_mark FROM ({BARS_BRONZE_SQL}) GROUP BY symbol, timeframe),
+batches AS (
+    SELECT symbol, timeframe, response_id, received_at, max(ts) AS newest
+    FROM timed WHERE ts IS NOT NULL GROUP BY symbol, timeframe, response_id, received_at
+), running AS (
+    SELECT *, max(newest) OVER (PARTITION BY symbol, timeframe ORDER BY received_at, response_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run_mark
+    FROM batches
+), marks AS (
+    SELECT r.symbol, r.timeframe, r.response_id, greatest(r.run_mark, s.stored_mark) AS mark
+    FROM running r LEFT JOIN stored s USING (symbol, timeframe)
+), accepted AS (
+    SELECT t.*, row_number() OVER (
+        PARTITION BY t.symbol, t.timeframe, t.ts
+        ORDER BY t.open DESC NULLS LAST, t.low DESC NULLS LAST, t.high DESC NULLS LAST,
+                 t.close DESC NULLS LAST, t.volume DESC NULLS LAST) AS pick
+    FROM timed t JOIN marks m USING (symbol, timeframe, response_id)
+    WHERE t.ts IS NOT NULL AND (m.mark IS NULL OR t.ts > m.mark)
+)
+SELECT symbol, timeframe, ts AS date, open, low, high, close, volume FROM accepted WHERE pick = 1
+"""
+
+BARS_CURSOR_ADVANCE_SQL = f"""
+SELECT timezone('UTC', max(ts)) AS fecha_extraccion, 'extraccion incremental' AS proceso, symbol, timeframe
+FROM ({LANDED_TIMED_SQL}) WHERE ts IS NOT NULL GROUP BY symbol, timeframe
+"""
+
+# New silver rows after the landed run: ids continue from each series' silver count.
+BARS_SILVER_INCREMENT_SQL = f"""
+WITH stored AS (SELECT symbol, timeframe, count(*) AS base FROM ({BARS_BRONZE_SQL}) GROUP BY symbol, timeframe)
+SELECT n.*, coalesce(s.base, 0) + row_number() OVER (PARTITION BY n.symbol, n.timeframe ORDER BY n.date) AS id
+FROM ({BARS_LANDED_INGEST_SQL}) n LEFT JOIN stored s USING (symbol, timeframe)
+"""

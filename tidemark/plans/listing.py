@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import listing as ops
 from tidemark.plans.workspace import run_folder, utc_session
 from tidemark.sources.landing import ETF_LISTING, LISTING_COLUMNS, read_landing
-from tidemark.sources.responses import listing_records
+from tidemark.sources.responses import LISTING_PAYLOAD_RECORDS_SQL, listing_records
 from tidemark.sources.tables import read_or_empty, table_exists, write_snapshot
 
 BRONZE_SCHEMA = ETF_LISTING.__class__([f for f in ETF_LISTING.fields if f.name in LISTING_COLUMNS])
@@ -336,3 +336,21 @@ PROFILE_NULLS_SQL = " UNION ALL ".join(
                     ("price", "price IS NULL OR isnan(price)"), ("exchange", "exchange IS NULL"),
                     ("exchangeShortName", "exchangeShortName IS NULL"), ("type", "type IS NULL")]
 )
+
+# The landed listing payloads as one more snapshot, upserted into the bronze listing.
+LISTING_LANDED_INGEST_SQL = f"""
+WITH bronze AS ({LISTING_BRONZE_SQL}), incoming AS (
+    SELECT symbol, name, CASE WHEN price IS NULL OR isnan(price) THEN 0.0 ELSE price END AS price,
+           exchange, exchangeShortName, type
+    FROM ({LISTING_PAYLOAD_RECORDS_SQL}) WHERE symbol IS NOT NULL
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY symbol
+        ORDER BY price DESC, name DESC NULLS LAST, exchange DESC NULLS LAST, exchangeShortName DESC NULLS LAST,
+                 type DESC NULLS LAST) AS pick
+    FROM incoming
+), snapshot AS (SELECT symbol, name, price, exchange, exchangeShortName, type FROM ranked WHERE pick = 1)
+SELECT * FROM snapshot
+UNION ALL
+SELECT * FROM bronze b WHERE NOT EXISTS (SELECT 1 FROM snapshot s WHERE s.symbol = b.symbol)
+"""
