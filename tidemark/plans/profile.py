@@ -29,7 +29,8 @@ def _stats_sql(c: str) -> str:
 BARS_NULL_PROFILE_SQL = "\nUNION ALL\n".join(_missing_sql(c) for c in _BAR_ALL)
 PROFILE_COLUMN_STATS_SQL = "\nUNION ALL\n".join(_stats_sql(c) for c in BAR_VALUES)
 ROW_COUNTS_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in LANDING_TABLES)
-APPROX_DISTINCT_KEYS_SQL = """
+# Exact distinct key counts; the estimate must lie within 5% of them.
+DISTINCT_KEYS_SQL = """
 SELECT timeframe, count(DISTINCT CASE WHEN date IS NOT NULL THEN [symbol, date] END)::DOUBLE AS approx_keys,
        count(*) AS rows
 FROM price_bars GROUP BY timeframe
