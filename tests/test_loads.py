@@ -69,6 +69,16 @@ CASES = [
     (bars.bars_landed_ingest, bars.BARS_LANDED_INGEST_SQL),
     (bars.bars_cursor_advance, bars.BARS_CURSOR_ADVANCE_SQL),
     (bars.bars_silver_increment, bars.BARS_SILVER_INCREMENT_SQL),
+    (bars.parse_bar_times, bars.PARSE_BAR_TIMES_SQL),
+    (bars.localize_bar_times, bars.LOCALIZE_BAR_TIMES_SQL),
+    (bars.series_freshness, bars.SERIES_FRESHNESS_SQL),
+    (bars.backfill_plan, bars.BACKFILL_PLAN_SQL),
+    (bars.cursor_latest_per_series, bars.CURSOR_LATEST_SQL),
+    (bars.request_window_plan, bars.REQUEST_WINDOW_PLAN_SQL),
+    (bars.cursor_mark_drift, bars.CURSOR_MARK_DRIFT_SQL),
+    (bars.bars_gap_fill_rows, bars.BARS_GAP_FILL_ROWS_SQL),
+    (bars.bars_write_partitioned, bars.BARS_WRITE_PARTITIONED_SQL),
+    (bars.bars_duplicate_records, bars.BARS_DUPLICATE_RECORDS_SQL),
 ]
 
 

@@ -596,3 +596,106 @@ WITH stored AS (SELECT symbol, timeframe, count(*) AS base FROM ({BARS_BRONZE_SQ
 SELECT n.*, coalesce(s.base, 0) + row_number() OVER (PARTITION BY n.symbol, n.timeframe ORDER BY n.date) AS id
 FROM ({BARS_LANDED_INGEST_SQL}) n LEFT JOIN stored s USING (symbol, timeframe)
 """
+
+_LENIENT_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
+_STRICT_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+PARSE_BAR_TIMES_SQL = f"""
+SELECT date, count(*) AS rows,
+       CASE WHEN regexp_full_match(date, '{_LENIENT_RE}') THEN try_cast(date AS TIMESTAMP) END AS lenient,
+       CASE WHEN regexp_full_match(date, '{_STRICT_RE}') THEN try_cast(date AS TIMESTAMP) END AS strict
+FROM price_bars GROUP BY date
+"""
+
+LOCALIZE_BAR_TIMES_SQL = f"""
+WITH zones AS (
+    SELECT symbol, timeframe, arg_min(source_tz, series_id) AS tz FROM tracked_series GROUP BY symbol, timeframe
+), walls AS (
+    SELECT DISTINCT b.symbol, b.timeframe, b.date, coalesce(z.tz, 'UTC') AS source_tz,
+           try_cast(b.date AS TIMESTAMP) AS local
+    FROM price_bars b LEFT JOIN zones z USING (symbol, timeframe)
+    WHERE regexp_full_match(b.date, '{_LENIENT_RE}') AND try_cast(b.date AS TIMESTAMP) IS NOT NULL
+)
+SELECT *, timezone(source_tz, local) AS utc,
+       CAST((epoch_us(local) - epoch_us(timezone(source_tz, local))) // 60000000 AS INTEGER) AS offset_minutes
+FROM walls
+"""
+
+SERIES_FRESHNESS_SQL = f"""
+WITH steps(timeframe, step) AS (
+    VALUES ('1min', 1), ('15min', 15), ('30min', 30), ('1hour', 60), ('4hour', 240), ('1day', 1440)
+), enabled AS (SELECT DISTINCT symbol, timeframe FROM tracked_series WHERE enabled),
+newest AS (SELECT symbol, timeframe, max(date) AS newest FROM ({BARS_BRONZE_SQL}) GROUP BY symbol, timeframe),
+lagged AS (
+    SELECT e.symbol, e.timeframe, n.newest,
+           CAST(floor((epoch_us(TIMESTAMPTZ '{FRESHNESS_AS_OF}+00') - epoch_us(n.newest)) / 60000000) AS BIGINT) AS lag_minutes,
+           s.step
+    FROM enabled e LEFT JOIN newest n USING (symbol, timeframe) LEFT JOIN steps s USING (timeframe)
+)
+SELECT symbol, timeframe, newest, lag_minutes, newest IS NULL OR lag_minutes > step * 3 AS stale FROM lagged
+"""
+
+BACKFILL_PLAN_SQL = f"""
+WITH starts AS (
+    SELECT symbol, timeframe, min(start_from) AS start FROM tracked_series
+    WHERE enabled AND start_from IS NOT NULL GROUP BY symbol, timeframe
+), oldest AS (SELECT symbol, timeframe, min(date) AS oldest FROM ({BARS_BRONZE_SQL}) GROUP BY symbol, timeframe)
+SELECT s.symbol, s.timeframe, s.start AS from_day, coalesce(CAST(o.oldest AS DATE), DATE '{RUN_DAY}') AS to_day
+FROM starts s LEFT JOIN oldest o USING (symbol, timeframe)
+WHERE o.oldest IS NULL OR o.oldest > timezone('UTC', CAST(s.start AS TIMESTAMP))
+"""
+
+# Log rows of the incremental process (name trimmed, any case), legacy global rows left out.
+_PROCESS_ROWS_SQL = """
+SELECT * FROM extraction_log
+WHERE lower(trim(proceso)) = 'extraccion incremental' AND symbol IS NOT NULL AND timeframe IS NOT NULL
+"""
+
+CURSOR_LATEST_SQL = f"""
+WITH enabled AS (SELECT symbol, timeframe, min(start_from) AS start FROM tracked_series WHERE enabled GROUP BY symbol, timeframe),
+logged AS (SELECT symbol, timeframe, max(fecha_extraccion) AS logged FROM ({_PROCESS_ROWS_SQL}) GROUP BY symbol, timeframe)
+SELECT e.symbol, e.timeframe,
+       coalesce(l.logged, CAST(e.start AS TIMESTAMP), TIMESTAMP '{RUN_TIME:%Y-%m-%d %H:%M:%S}') AS cursor,
+       CASE WHEN l.logged IS NOT NULL THEN 'log' WHEN e.start IS NOT NULL THEN 'start_from' ELSE 'run_time' END AS source
+FROM enabled e LEFT JOIN logged l USING (symbol, timeframe)
+"""
+
+REQUEST_WINDOW_PLAN_SQL = f"""
+SELECT symbol, timeframe, 'historical-chart/' || timeframe || '/' || symbol AS endpoint,
+       CAST(cursor AS DATE) AS from_day, DATE '{RUN_TIME:%Y-%m-%d}' AS to_day
+FROM ({CURSOR_LATEST_SQL})
+"""
+
+CURSOR_MARK_DRIFT_SQL = f"""
+WITH logged AS (SELECT symbol, timeframe, max(fecha_extraccion) AS logged FROM ({_PROCESS_ROWS_SQL}) GROUP BY symbol, timeframe),
+marks AS (SELECT symbol, timeframe, timezone('UTC', max(date)) AS mark FROM ({BARS_BRONZE_SQL}) GROUP BY symbol, timeframe)
+SELECT l.symbol, l.timeframe, l.logged, m.mark,
+       CAST(floor((epoch_us(m.mark) - epoch_us(l.logged)) / 60000000) AS BIGINT) AS drift_minutes
+FROM logged l JOIN marks m USING (symbol, timeframe)
+"""
+
+BARS_GAP_FILL_ROWS_SQL = f"""
+WITH timed AS ({TIMED_BARS_SQL}), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY symbol, timeframe, ts
+        ORDER BY fetched_at, request_id, open DESC NULLS LAST, low DESC NULLS LAST, high DESC NULLS LAST,
+                 close DESC NULLS LAST, volume DESC NULLS LAST) AS pick
+    FROM timed WHERE ts IS NOT NULL
+), bronze AS ({BARS_BRONZE_SQL})
+SELECT r.symbol, r.timeframe, r.ts AS date, r.open, r.low, r.high, r.close, r.volume, r.request_id
+FROM ranked r WHERE r.pick = 1 AND NOT EXISTS (
+    SELECT 1 FROM bronze b WHERE b.symbol = r.symbol AND b.timeframe = r.timeframe AND b.date = r.ts)
+"""
+
+BARS_WRITE_PARTITIONED_SQL = f"""
+SELECT *, CAST(date AS DATE) AS day FROM ({BARS_BRONZE_SQL})
+"""
+
+BARS_DUPLICATE_RECORDS_SQL = """
+SELECT request_id, date, any_value(symbol) AS symbol, any_value(timeframe) AS timeframe, count(*) AS copies,
+       count(DISTINCT (coalesce(CAST(fetched_at AS VARCHAR), '~'), symbol, timeframe,
+                       coalesce(CAST(open AS VARCHAR), '~'), coalesce(CAST(low AS VARCHAR), '~'),
+                       coalesce(CAST(high AS VARCHAR), '~'), coalesce(CAST(close AS VARCHAR), '~'),
+                       coalesce(CAST(volume AS VARCHAR), '~'))) = 1 AS identical
+FROM price_bars WHERE date IS NOT NULL GROUP BY request_id, date HAVING count(*) > 1
+"""
