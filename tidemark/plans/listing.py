@@ -354,3 +354,14 @@ SELECT * FROM snapshot
 UNION ALL
 SELECT * FROM bronze b WHERE NOT EXISTS (SELECT 1 FROM snapshot s WHERE s.symbol = b.symbol)
 """
+
+# Exact distinct symbols per exchange; the estimate must lie within 5% of them.
+DISTINCT_SYMBOLS_SQL = """
+SELECT exchangeShortName, CAST(count(DISTINCT symbol) AS DOUBLE) AS approx_symbols, count(*) AS rows
+FROM etf_listing GROUP BY exchangeShortName
+"""
+
+# Bronze prices of each exchange in ascending order, to check approximate quantiles by rank.
+SORTED_PRICES_SQL = f"""
+SELECT exchangeShortName, list(price + 0.0 ORDER BY price) AS prices FROM ({LISTING_BRONZE_SQL}) GROUP BY exchangeShortName
+"""
