@@ -23,7 +23,7 @@ def range_chunks(df: DataFrame, order_col: str, rows_per_chunk: int = ROWS_PER_C
     """Chunk number of each row such that chunk order follows `order_col` order.
 
     Boundaries come from a sample whose size is bounded by the number of
-    chunks (SAMPLES_PER_CHUNK per chunk), so the driver only ever sees a few
+    chunks (SAMPLES_PER_CHUNK per chunk), so the Spark driver only ever sees a few
     values per chunk. For one chunk's worth of rows no sample is taken.
     """
     total = df.count()
