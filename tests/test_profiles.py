@@ -15,7 +15,8 @@ FOLDERS = ["sf0.001", "odd"]
     (profile.bars_null_profile, profile.BARS_NULL_PROFILE_SQL),
     (profile.profile_column_stats, profile.PROFILE_COLUMN_STATS_SQL),
     (profile.row_counts, profile.ROW_COUNTS_SQL),
-], ids=["bars_null_profile", "profile_column_stats", "row_counts"])
+    (profile.profile_schema, profile.PROFILE_SCHEMA_SQL),
+], ids=["bars_null_profile", "profile_column_stats", "row_counts", "profile_schema"])
 def test_profile_matches_reference_sql(spark, data_root, folder, job, sql):
     sf = str(data_root / folder)
     assert_same(job(spark, sf), sf, sql)

@@ -67,3 +67,18 @@ def approx_distinct_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Estimated distinct (symbol, date text) keys per timeframe, for sizing loads."""
     bars = read_landing(spark, landing_dir, "price_bars")
     return ops.distinct_keys_estimate(bars, "timeframe", ["symbol", "date"], "date")
+
+# Per landing table and column: stored position and type (as Spark names it) and non-null count.
+_SPARK_TYPE_SQL = """CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+        WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date'
+        WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END"""
+
+PROFILE_SCHEMA_SQL = "WITH counts AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, column_name, non_null FROM "
+    f"(UNPIVOT (SELECT count(COLUMNS(*)) FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE non_null)"
+    for t in LANDING_TABLES
+) + f""")
+SELECT c.table_name, c.column_name, CAST(i.ordinal_position AS INTEGER) AS position, {_SPARK_TYPE_SQL} AS data_type,
+       c.non_null
+FROM counts c JOIN information_schema.columns i ON i.table_name = c.table_name AND i.column_name = c.column_name
+"""
