@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 from itertools import chain
@@ -14,6 +15,8 @@ import regex
 
 #: How byte-level BPE splits a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same for ASCII texts, which the standard library's engine splits faster.
+ASCII_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 Ragged = tuple[np.ndarray, np.ndarray]
 
 
@@ -55,17 +58,18 @@ class ByteBpe:
         order = np.argsort(keys)
         self.pairs, self.ranks = keys[order], order
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
-        self.marks = regex.compile("|".join(map(regex.escape, sorted(self.specials, key=len, reverse=True)))) if self.specials else None
+        self.marks = re.compile("|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))))
 
     def split(self, text: str) -> list[str]:
         """Pre-tokens of a text; a special string is one of its own."""
-        if self.marks is None or not self.marks.search(text):
-            return SPLIT.findall(text)
+        split = (ASCII_SPLIT if text.isascii() else SPLIT).findall
+        if not any(map(text.__contains__, self.specials)):
+            return split(text)
         found, end = [], 0
         for mark in self.marks.finditer(text):
-            found += [*SPLIT.findall(text[end : mark.start()]), mark[0]]
+            found += [*split(text[end : mark.start()]), mark[0]]
             end = mark.end()
-        return found + SPLIT.findall(text[end:])
+        return found + split(text[end:])
 
     def merge(self, words: list[str]) -> Ragged:
         """Token ids of pre-tokens, laid end to end, and how many each has.

@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -104,10 +105,24 @@ def library_tokenizer(path: str):
 def library_words(path: str) -> WordTable:
     """The worker's table of words encoded by the tokenizer at `path`."""
     library = library_tokenizer(path)
+    model = library.model
 
     def resolve(words: list[bytes]) -> Ragged:
-        found = [e.ids for e in library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        return np.array([i for ids in found for i in ids], np.int32), np.array([len(ids) for ids in found])
+        found: list = [None] * len(words)
+        mixed = []
+        for place, word in enumerate(words):
+            stem = word.rstrip(b".,")
+            if stem.isalpha():  # ASCII letters and a mark are only lower-cased and parted: the BPE model takes them as they are
+                pieces = model.tokenize(stem.lower().decode())
+                if len(stem) < len(word):
+                    pieces += model.tokenize(word[len(stem) :].decode())
+                found[place] = [piece.id for piece in pieces]
+            else:
+                mixed.append(place)
+        for place, coded in zip(mixed, library.encode_batch_fast([words[i].decode() for i in mixed], add_special_tokens=False)):
+            found[place] = coded.ids
+        counts = np.array([len(ids) for ids in found])
+        return np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum())), counts
 
     return WordTable(resolve)
 
