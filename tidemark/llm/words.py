@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
+NOT_LETTERS = np.ones(256, bool)
+NOT_LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BYTE_CODES = np.random.default_rng(20_240_611).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -58,9 +60,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte and length of every word; a word never crosses from one text into the next."""
-    inside = ~SPACES[data]
+def word_spans(data: np.ndarray, starts: np.ndarray, between: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and length of every word; `between` marks the bytes that part words.
+
+    A word never crosses from one text into the next.
+    """
+    inside = ~between[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     heads = starts[:-1][starts[:-1] < starts[1:]]
