@@ -75,13 +75,13 @@ def word_spans(data: np.ndarray, starts: np.ndarray, between: np.ndarray = SPACE
     return first, np.diff(np.append(total[first], total[-1]))
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """64-bit hash of every word of the texts."""
+def hash_words(texts: pa.Array, between: np.ndarray = SPACES) -> Words:
+    """64-bit hash of every word of the texts; `between` marks the bytes that part words."""
     data, starts = text_bytes(texts)
-    first, lengths = word_spans(data, starts)
+    first, lengths = word_spans(data, starts, between)
     if not len(first):
         return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    codes = BYTE_CODES[LOWER[data[~SPACES[data]]]]
+    codes = BYTE_CODES[LOWER[data[~between[data]]]]
     heads = np.append(0, np.cumsum(lengths)[:-1])
     powers = np.cumprod(np.full(int(lengths.max()), BASE))
     codes *= powers[np.arange(len(codes)) - np.repeat(heads, lengths)]
