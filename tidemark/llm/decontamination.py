@@ -167,13 +167,14 @@ def _block_leaks(texts: DataFrame, block: Passages) -> DataFrame:
                     begins, ends = words.starts[text : text + 2]
                     place = begins + (passage[begin + near] - firsts[text]) * STRIDE
                     region = words.hashes[max(begins, place - STRIDE) : min(ends, place + WINDOW + STRIDE)].tolist()
+                    telling = rare[numbers[target]]
+                    if len(telling.intersection(region)) < PARAPHRASED * len(telling):
+                        continue
                     wanted = block.words[numbers[target]].tolist()
                     share = common_subsequence(wanted, region) / len(wanted)
                     closing = wanted[-CLOSING:]
                     answered = sum((Counter(closing) & Counter(region)).values()) >= 0.8 * len(closing)
-                    telling = rare[numbers[target]]
-                    told = len(telling.intersection(region)) >= PARAPHRASED * len(telling)
-                    if told and (share >= COPIED or share >= PARAPHRASED and answered):
+                    if share >= COPIED or share >= PARAPHRASED and answered:
                         key = (text, block.items[numbers[target]])
                         best[key] = max(best.get(key, (0.0, 0.0)), (share, float(cosines[near, target])))
             yield pa.RecordBatch.from_arrays(
