@@ -30,6 +30,7 @@ WORDS = 5
 SKETCH = 48
 SHARED = 18
 SHORT_LIST = 24
+CELLS = 1 << 20
 PLACES = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -147,6 +148,21 @@ def _with_sides(pairs: DataFrame, sides: DataFrame, column: str) -> DataFrame:
     return pairs.join(left, "a").join(right, "b")
 
 
+def marked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of `texts` whose doc_id is in `wanted`, and few others, without shuffling any text.
+
+    Each wanted id sets one bit in a table of at most `CELLS` rows of 64 bits, whatever the input
+    size, so it can be broadcast. Rows that share a bit by chance pass and must do no harm later.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS * 64))
+    cell, bit = F.floor(place / 64).alias("marks cell"), F.pmod(place, F.lit(64)).cast("int")
+    marks = wanted.groupBy(cell).agg(F.bit_or(F.expr("shiftleft(1L, int(pmod(xxhash64(doc_id), 64)))")).alias("marks"))
+    return (
+        texts.withColumn("marks cell", cell).join(F.broadcast(marks), "marks cell")
+        .where(F.getbit("marks", bit) == 1).select(texts.columns)
+    )
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """Group of every document: (doc_id, n_shingles, component_id, kept).
 
@@ -165,7 +181,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     likely = stored(_with_sides(pairs, first.select("doc_id", "sketch"), "sketch")
                     .mapInArrow(_estimated, "a long, b long"), "likely-pairs")
     wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = stored(texts.join(wanted, "doc_id", "left_semi")
+    full = stored(marked(texts, wanted)
                   .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "shingle-sets")
     links = _with_sides(likely, full, "shingles").mapInArrow(_similar, "a long, b long")
     members = connected_components(links)
