@@ -39,20 +39,21 @@ def pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashed, np.minimum(starts[:-1], count), np.clip(starts[1:] - 2, np.minimum(starts[:-1], count), None)
 
 
-def train_machine(rows: np.ndarray, positive: np.ndarray, rounds: int = 12) -> np.ndarray:
-    """Weights and bias of a linear support vector machine, by averaged subgradient steps on the hinge loss."""
+def train_machine(rows: np.ndarray, chosen: np.ndarray, positive: np.ndarray, rounds: int = 12) -> np.ndarray:
+    """Weights of a linear support vector machine on the `chosen` rows, by averaged subgradient steps on the hinge loss."""
     signs = np.where(positive, 1.0, -1.0)
     cost = np.where(positive, len(signs) / (2 * max(1, positive.sum())), len(signs) / (2 * max(1, (~positive).sum())))
-    weights, total, penalty, step = np.zeros(rows.shape[1]), np.zeros(rows.shape[1]), 1e-4, 0
+    weights, total, penalty, step = np.zeros(rows.shape[1], np.float32), np.zeros(rows.shape[1]), 1e-4, 0
     order = np.random.default_rng(7)
     for _ in range(rounds):
         for i in order.permutation(len(signs)):
             step += 1
             rate = 1 / (penalty * (step + 1000))
-            margin = signs[i] * (rows[i] @ weights)
+            row = rows[chosen[i]]
+            margin = signs[i] * (row @ weights)
             weights *= 1 - rate * penalty
             if margin < 1:
-                weights += rate * cost[i] * signs[i] * rows[i]
+                weights += np.float32(rate * cost[i] * signs[i]) * row
         total += weights
     return total / rounds
 
@@ -60,20 +61,23 @@ def train_machine(rows: np.ndarray, positive: np.ndarray, rounds: int = 12) -> n
 class LanguageModel:
     """Trained machines: `weights` has one row per machine, on the relative frequency of each piece."""
 
-    def __init__(self, counts: np.ndarray, labels: list[str]):
+    def __init__(self, shares: np.ndarray, labels: list[str]):
+        """`shares` holds each text's relative piece frequencies and a last column of ones; it is scaled in place."""
         self.languages = sorted(set(labels))
         kinds = [FAMILY_OF.get(x, x) for x in labels]
         self.families = sorted(set(kinds))
         self.machines: list[tuple] = [("family", f, None) for f in self.families] if len(self.families) > 1 else []
         self.machines += [("pair", a, b) for a, b in combinations(self.languages, 2) if FAMILY_OF.get(a, a) == FAMILY_OF.get(b, b)]
-        shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        scale = 1 / np.sqrt(shares.mean(axis=0) + 1e-5) if len(shares) else np.ones(PIECES)
-        rows, names, kinds = np.hstack([shares * scale, np.ones((len(shares), 1))]), np.array(labels), np.array(kinds)
+        scale = np.ones(PIECES + 1, np.float32)
+        if len(shares):
+            scale[:-1] = 1 / np.sqrt(shares[:, :-1].mean(axis=0) + 1e-5)
+        shares *= scale
+        names, kinds = np.array(labels), np.array(kinds)
         self.weights, self.biases = np.zeros((len(self.machines), PIECES)), np.zeros(len(self.machines))
         for place, (kind, a, b) in enumerate(self.machines):
-            chosen = slice(None) if kind == "family" else (names == a) | (names == b)
-            found = train_machine(rows[chosen], (kinds if kind == "family" else names)[chosen] == a)
-            self.weights[place], self.biases[place] = found[:-1] * scale, found[-1]
+            chosen = np.arange(len(names)) if kind == "family" else np.flatnonzero((names == a) | (names == b))
+            found = train_machine(shares, chosen, (kinds if kind == "family" else names)[chosen] == a)
+            self.weights[place], self.biases[place] = (found * scale)[:-1], found[-1]
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score (0 to 1) of each text."""
@@ -113,12 +117,17 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
             hashed, first, last = pieces(texts)
-            counts = [np.bincount(hashed[i:j], minlength=PIECES).astype("<u4").tobytes() for i, j in zip(first, last)]
-            yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(counts, pa.binary())], ["lang", "counts"])
-
-    rows = [(r.lang, np.frombuffer(r.counts, "<u4").astype(np.float32))
-            for r in drawn.mapInArrow(histogram, "lang string, counts binary").toLocalIterator()]
-    return LanguageModel(np.array([c for _, c in rows]).reshape(-1, PIECES), [x for x, _ in rows])
+            found = [np.unique(hashed[i:j], return_counts=True) for i, j in zip(first, last)]
+            columns = [pa.array([column[k].astype(kind).tobytes() for column in found], pa.binary()) for k, kind in enumerate(("<u2", "<u4"))]
+            yield pa.RecordBatch.from_arrays([part.column("lang"), *columns], ["lang", "places", "counts"])
+
+    rows = list(drawn.mapInArrow(histogram, "lang string, places binary, counts binary").toLocalIterator())
+    shares = np.zeros((len(rows), PIECES + 1), np.float32)
+    shares[:, -1] = 1
+    for share, row in zip(shares, rows):
+        counts = np.frombuffer(row.counts, "<u4")
+        share[np.frombuffer(row.places, "<u2")] = counts / max(1, counts.sum())
+    return LanguageModel(shares, [row.lang for row in rows])
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
