@@ -56,8 +56,8 @@ def test_repeated_symbol_keeps_greatest_price(spark):
     assert reduced.where(F.col("symbol") == "AAA.L").first().price == 12.0
 
 
-def test_silver_fills_and_numbers(spark):
-    silver = ops.silver_from_bronze(ops.bronze_from_snapshots(_snapshots(spark))).collect()
+def test_silver_fills_and_numbers(spark, tmp_path):
+    silver = ops.silver_from_bronze(ops.bronze_from_snapshots(_snapshots(spark)), str(tmp_path / "ranges")).collect()
     assert sorted(r.ID for r in silver) == list(range(len(silver)))
     by_symbol = sorted(silver, key=lambda r: r.symbol.encode())
     assert [r.ID for r in by_symbol] == list(range(len(silver)))

@@ -14,7 +14,7 @@ from tidemark.functions.times import (
     utc_day,
     wall_to_instant,
 )
-from tidemark.operators.numbering import number_rows, range_chunks
+from tidemark.operators.numbering import CHUNK, number_rows, placed_in_ranges
 
 UTC = dt.timezone.utc
 
@@ -76,11 +76,13 @@ def test_grid_and_day(spark):
     assert {r.day for r in rows} == {dt.date(2026, 1, 5)}
 
 
-def test_numbering_is_gapless_and_independent_of_chunking(spark):
+def test_numbering_is_gapless_and_independent_of_chunking(spark, tmp_path):
     rows = [(g, i) for g in ("a", "b", "c") for i in range(0, 300, 3 if g == "a" else 7)]
     df = spark.createDataFrame(rows, "g string, v int").repartition(5)
     plain = {(r.g, r.v): r.n for r in number_rows(df, "n", ["v"], within=["g"]).collect()}
-    chunked = number_rows(df, "n", ["v"], within=["g"], chunk=range_chunks(df, "v", rows_per_chunk=25))
+    placed = placed_in_ranges(df, ["v"], str(tmp_path / "ranges"), ranges=7)
+    assert placed.select(CHUNK).distinct().count() > 1
+    chunked = number_rows(placed, "n", ["v"], within=["g"], chunk=F.col(CHUNK))
     chunked = {(r.g, r.v): r.n for r in chunked.collect()}
     assert plain == chunked
     for g in ("a", "b", "c"):
@@ -89,9 +91,9 @@ def test_numbering_is_gapless_and_independent_of_chunking(spark):
     assert all(plain[(g, v)] < plain[(g, w)] for (g, v) in plain for (h, w) in plain if g == h and v < w)
 
 
-def test_global_numbering_from_zero_with_offset(spark):
+def test_global_numbering_from_zero_with_offset(spark, tmp_path):
     df = spark.createDataFrame([(f"S{i:03d}",) for i in range(57)], "k string")
-    got = number_rows(df, "ID", ["k"], chunk=range_chunks(df, "k", rows_per_chunk=10), start=0)
+    got = number_rows(placed_in_ranges(df, ["k"], str(tmp_path / "ranges"), ranges=6), "ID", ["k"], chunk=F.col(CHUNK), start=0)
     got = sorted((r.k, r.ID) for r in got.collect())
     assert [n for _, n in got] == list(range(57))
     shifted = number_rows(df.withColumn("base", F.lit(100).cast("long")), "id", ["k"], offset="base")

@@ -190,6 +190,25 @@ def revisions(timed: DataFrame) -> DataFrame:
     )
 
 
+def revision_sizes(fetched: DataFrame, revised: DataFrame) -> DataFrame:
+    """Per series, how far the `revised` keys moved in close and volume between their first and last fetch.
+
+    `fetched` holds the timed rows with their own fetch times. Copies within a fetch keep their greatest close
+    and volume; a value missing on either side gives no delta.
+    """
+    keys = [*SERIES_KEYS, TIME]
+    rows = fetched.join(revised.select(*SERIES_KEYS, F.col("date").alias(TIME)), keys, "left_semi")
+    per_fetch = rows.groupBy(*keys, *BATCH_ORDER).agg(
+        *[F.max(F.when(~F.isnan(c), F.col(c))).alias(c) for c in ("close", "volume")])
+    fetch = F.struct(*BATCH_ORDER, "close", "volume")
+    ends = per_fetch.groupBy(*keys).agg(F.min(fetch).alias("first"), F.max(fetch).alias("last"))
+    moves = {c: F.abs(F.col(f"last.{c}") - F.col(f"first.{c}")) for c in ("close", "volume")}
+    return ends.groupBy(*SERIES_KEYS).agg(
+        F.count(F.lit(1)).alias("revised_bars"),
+        *[how(move).alias(f"{name}_{c}_delta") for c, move in moves.items() for name, how in (("mean", F.avg), ("max", F.max))],
+    )
+
+
 def duplicate_records(bars: DataFrame) -> DataFrame:
     """Date texts repeated within one batch, and whether the copies are identical."""
     cols = [c for c in bars.columns if c not in (BATCH, "date")]

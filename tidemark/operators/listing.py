@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.values import fill_missing_number, fill_text, price_rank_key, zero_signed
 from tidemark.operators.merge import apply_ordered_upserts, latest_per_key
-from tidemark.operators.numbering import number_rows, range_chunks
+from tidemark.operators.numbering import CHUNK, number_rows, placed_in_ranges
 from tidemark.sources.landing import LISTING_COLUMNS
 
 KEY = "symbol"
@@ -46,11 +46,11 @@ def bronze_from_snapshots(listing: DataFrame, target: DataFrame | None = None) -
     return apply_ordered_upserts(target, batches, [KEY], ["fetched_at"], LISTING_COLUMNS, prefer=["price"])
 
 
-def silver_from_bronze(bronze: DataFrame, fill: str = "Nan") -> DataFrame:
+def silver_from_bronze(bronze: DataFrame, staging: str, fill: str = "Nan") -> DataFrame:
     """Silver listing rows: text nulls filled, `ID` (0-based, global) and `rank` (1-based per exchange),
-    both by symbol in byte order."""
-    filled = fill_text(bronze, TEXT_COLUMNS, fill)
-    chunk = range_chunks(filled, KEY)
+    both by symbol in byte order. `staging` is a new path for the rows in ranges of symbols."""
+    filled = placed_in_ranges(fill_text(bronze, TEXT_COLUMNS, fill), [KEY], staging)
+    chunk = F.col(CHUNK)
     with_id = number_rows(filled, "ID", [KEY], chunk=chunk, start=0)
     with_rank = number_rows(with_id, "rank", [KEY], within=["exchangeShortName"], chunk=chunk, start=1)
     return with_rank.select(*LISTING_COLUMNS, "ID", "rank")
@@ -88,9 +88,9 @@ def silver_preview(silver: DataFrame, k: int = 60) -> DataFrame:
 
 def suffix_mismatch(bronze: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Symbols whose exchange is missing or unknown, or whose suffix differs from the exchange's."""
-    dim = F.broadcast(exchanges.select(
+    dim = exchanges.select(
         F.col("exchange_code").alias("exchangeShortName"), F.col("symbol_suffix").alias("expected_suffix"),
-        F.lit(True).alias("_known")))
+        F.lit(True).alias("_known"))
     joined = bronze.select(KEY, "exchangeShortName").join(dim, "exchangeShortName", "left")
     suffix = F.regexp_extract(F.col(KEY), r"(\.[^.]*)$", 1)
     reason = (
@@ -211,11 +211,23 @@ def snapshot_changes(listing: DataFrame) -> DataFrame:
     return (
         both.select(KEY, "pair", change.alias("change"), F.col("o_price").alias("old_price"), F.col("n_price").alias("new_price"))
         .where(F.col("change").isNotNull())
-        .join(F.broadcast(pair_at), "pair")
+        .join(pair_at, "pair")
         .select("fetched_at", KEY, "change", "old_price", "new_price")
     )
 
 
+def price_moves(listing: DataFrame) -> DataFrame:
+    """Price change of every symbol priced in two consecutive snapshots; `relative_change` is null from a price of 0."""
+    rows = reduce_snapshot_rows(listing).join(snapshot_index(listing), "fetched_at")
+    before = Window.partitionBy(KEY).orderBy("snap")
+    pairs = rows.select("fetched_at", KEY, F.lag("price").over(before).alias("old_price"), F.col("price").alias("new_price"),
+                        (F.col("snap") - F.lag("snap").over(before)).alias("step"))
+    priced = pairs.where("step = 1 and old_price is not null and new_price is not null and not isnan(old_price) and not isnan(new_price)")
+    change = F.col("new_price") - F.col("old_price")
+    return priced.select("fetched_at", KEY, "old_price", "new_price", change.alias("change"),
+                         F.when(F.col("old_price") != 0, change / F.col("old_price")).alias("relative_change"))
+
+
 def history_intervals(listing: DataFrame) -> DataFrame:
     """Validity intervals of each symbol's values across snapshots (a type-2 history)."""
     snaps = snapshot_index(listing)
@@ -232,7 +244,7 @@ def history_intervals(listing: DataFrame) -> DataFrame:
     )
     starts_at = snaps.select(F.col("snap").alias("first_snap"), F.col("fetched_at").alias("valid_from"))
     ends_at = snaps.select((F.col("snap") - 1).alias("last_snap"), F.col("fetched_at").alias("valid_to"))
-    out = runs.join(F.broadcast(starts_at), "first_snap").join(F.broadcast(ends_at), "last_snap", "left")
+    out = runs.join(starts_at, "first_snap").join(ends_at, "last_snap", "left")
     return out.select(
         KEY, "valid_from", "valid_to", *[F.col(f"_v.{c}").alias(c) for c in VALUES],
         (F.col("last_snap") == F.lit(last)).alias("is_current"),

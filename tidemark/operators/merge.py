@@ -29,8 +29,8 @@ def _order_struct(order: Sequence[str], values: Sequence[str]) -> Column:
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key: the values of its greatest `order` (ties broken by the values themselves).
 
-    A single hash aggregate with map-side partial aggregation, so a hot key
-    is combined before the shuffle.
+    One aggregate with map-side partial aggregation, so a hot key is
+    combined before the shuffle.
     """
     picked = df.groupBy(*keys).agg(F.max(_order_struct(order, values)).alias("_pick"))
     return picked.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in values])
@@ -56,15 +56,25 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], v
     return latest_per_key(staged, keys, [f"_d{i}" for i in range(len(order))], values)
 
 
+def keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose merge key holds no null."""
+    return rows.dropna(subset=list(keys))
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge `source` into `target` by key: matched keys take every source value (nulls included),
-    new keys are inserted, target-only keys are kept. Source keys must be unique."""
-    columns = target.columns
-    staged = target.select(*columns, F.lit(0).alias("_layer")).unionByName(
-        source.select(*columns, F.lit(1).alias("_layer"))
-    )
+    new keys are inserted, target-only keys are kept. Source keys must be unique; rows with a null key are
+    rejected. A target column that the source lacks keeps its value on matched rows and is null on inserted ones."""
+    columns, given = target.columns, set(source.columns)
+    rows = keyed(source, keys).select(*[c for c in columns if c in given], F.lit(1).alias("_layer"))
+    staged = target.select(*columns, F.lit(0).alias("_layer")).unionByName(rows, allowMissingColumns=True)
     values = [c for c in columns if c not in keys]
-    return latest_per_key(staged, keys, ["_layer"], values).select(*columns)
+    picked = staged.groupBy(*keys).agg(
+        F.max(_order_struct(["_layer"], [c for c in values if c in given])).alias("_pick"),
+        *[F.max(F.when(F.col("_layer") == 0, F.struct(c))).alias(f"_kept_{c}") for c in values if c not in given],
+    )
+    return picked.select(*[
+        c if c in keys else F.col(f"_pick.{c}").alias(c) if c in given else F.col(f"_kept_{c}.{c}").alias(c) for c in columns])
 
 
 def apply_ordered_upserts(
@@ -88,9 +98,14 @@ def apply_ordered_upserts(
     return latest_per_key(staged, keys, order, values).select(*columns)
 
 
-def insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of `source` whose key is not in `target` (the rows an insert-only merge appends)."""
-    return source.join(target.select(*keys), list(keys), "left_anti")
+def insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Rows of `source` whose key is not in `target`: those that an insert-only merge appends.
+
+    Rows with a null key are rejected. Of rows that repeat a key, the one with the greatest `order` stays,
+    then the one with the greatest values.
+    """
+    new = keyed(source, keys).join(target.select(*keys), list(keys), "left_anti")
+    return latest_per_key(new, keys, order, [c for c in source.columns if c not in keys]).select(*source.columns)
 
 
 def high_water_marks(table: DataFrame, series: Sequence[str], time_col: str, name: str = "mark") -> DataFrame:

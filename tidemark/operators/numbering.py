@@ -1,8 +1,8 @@
 """Gapless, repeatable row numbering without a single-task window.
 
 `row_number()` over a window with no (or a hot) partition key runs in one
-task. Here rows are first cut into chunks that follow the sort order (range
-buckets of the order column, or a coarser time unit such as the UTC day),
+task. Here rows are first cut into chunks that follow the sort order (stored
+range partitions, or a coarser time unit such as the UTC day),
 numbered inside each chunk, and shifted by the running total of the sizes
 of the chunks before them. Only the per-chunk counts pass through a
 window, and there are few of them.
@@ -15,31 +15,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_CHUNK = 2_000_000
-SAMPLES_PER_CHUNK = 20
+CHUNK = "_range"
 
 
-def range_chunks(df: DataFrame, order_col: str, rows_per_chunk: int = ROWS_PER_CHUNK, seed: int = 7) -> Column:
-    """Chunk number of each row such that chunk order follows `order_col` order.
+def placed_in_ranges(df: DataFrame, order: Sequence[str], path: str, ranges: int | None = None) -> DataFrame:
+    """`df` dealt into ranges of `order`, written to the new table `path` with each range's number as `CHUNK`.
 
-    Boundaries come from a sample whose size is bounded by the number of
-    chunks (SAMPLES_PER_CHUNK per chunk), so the Spark driver only ever sees a few
-    values per chunk. For one chunk's worth of rows no sample is taken.
+    Storing the numbers with the rows keeps them the same for every later read.
     """
-    total = df.count()
-    chunks = max(1, -(-total // rows_per_chunk))
-    if chunks == 1:
-        return F.lit(0)
-    fraction = min(1.0, chunks * SAMPLES_PER_CHUNK / total)
-    sample = sorted(
-        r[0] for r in df.select(order_col).where(F.col(order_col).isNotNull()).sample(False, fraction, seed).distinct().collect()
-    )
-    step = max(1, len(sample) // chunks)
-    bounds = sample[step::step][: chunks - 1]
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b <= F.col(order_col)))
+    parts = [ranges] if ranges else []
+    placed = df.repartitionByRange(*parts, *order).withColumn(CHUNK, F.spark_partition_id())
+    placed.write.parquet(path)
+    return df.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def number_rows(

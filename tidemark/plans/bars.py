@@ -18,6 +18,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType, Times
 from tidemark.functions.times import instant_to_utc_wall, minutes_between, parse_wall_lenient, parse_wall_strict
 from tidemark.functions.times import utc_day, utc_wall_to_instant, wall_to_instant
 from tidemark.operators import bars as ops
+from tidemark.operators.sorting import sorted_places
 from tidemark.plans.workspace import run_folder, utc_session
 from tidemark.sources import cursor_log
 from tidemark.sources.landing import BAR_COLUMNS, BAR_VALUES, PRICE_BARS, SERIES_KEYS, read_landing
@@ -80,7 +81,11 @@ def bronze_bars(spark: SparkSession, timed: DataFrame, folder: str) -> DataFrame
 
 
 def bars_bronze_load(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return bronze_bars(spark, timed_bars(spark, landing_dir), run_folder(spark, "bars_bronze"))
+    """Bronze after every fetched batch; the rows rejected for want of a bar time are counted per series beside it."""
+    folder, timed = run_folder(spark, "bars_bronze"), timed_bars(spark, landing_dir)
+    untimed = timed.where(F.col(ops.TIME).isNull()).groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("rejected"))
+    write_table(untimed, f"{folder}/quarantine/untimed_bars")
+    return bronze_bars(spark, timed, folder)
 
 
 def promote_bars(spark: SparkSession, bronze: DataFrame, silver_path: str) -> DataFrame:
@@ -116,6 +121,7 @@ def landed_run(spark: SparkSession, landing_dir: str, folder: str) -> tuple[Data
     timed = timed_bars(spark, landing_dir)
     bronze_path = f"{folder}/bronze/bars"
     before = bronze_bars(spark, timed, folder)
+    write_table(rejects(read_landing(spark, landing_dir, "api_responses")), f"{folder}/quarantine/responses")
     landed = landed_timed(spark, landing_dir)
     added = load_bronze_landed(spark, landed, bronze_path, f"{folder}/cursor_log")
     return before, added
@@ -133,8 +139,9 @@ def bars_landed_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def bars_cursor_advance(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Cursor rows the landed run logs: newest bar time per series over its usable, dated records."""
+    """Run the landed responses and return the cursor rows they log: newest bar time per series over usable, dated records."""
     utc_session(spark)
+    landed_run(spark, landing_dir, run_folder(spark, "bars_cursors"))
     landed = landed_timed(spark, landing_dir).where(F.col(ops.TIME).isNotNull())
     return ops.cursor_rows(landed)
 
@@ -191,6 +198,27 @@ def series_high_water_mark(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def bars_revision_sizes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How far each series' revised bars moved between their first and last fetch."""
+    revised = ops.revisions(timed_bars(spark, landing_dir))
+    fetched = ops.with_bar_time(read_landing(spark, landing_dir, "price_bars"), read_landing(spark, landing_dir, "tracked_series"))
+    return ops.revision_sizes(fetched, revised)
+
+
+def cursor_log_compaction(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write the cursor log, reduced to one row per process and series, as a new table; the log itself stays."""
+    path = f"{run_folder(spark, 'cursor_log_compaction')}/cursor_log"
+    rows = cursor_log.compacted(read_landing(spark, landing_dir, "extraction_log"))
+    write_table(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def response_tables_sorted(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each landed bar payload as a table sorted by bar time, oldest first."""
+    records = bar_records(read_landing(spark, landing_dir, "api_responses")).withColumn("date", parse_wall_lenient("date"))
+    return sorted_places(records, ["response_id"], "position", "date", ascending=True).select("response_id", "place", "position", "date")
+
+
 def bars_write_partitioned(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Bronze bars written partitioned by UTC day and read back."""
     folder = run_folder(spark, "bars_partitioned")

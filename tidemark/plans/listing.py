@@ -8,12 +8,13 @@ tables into a run folder (see `workspace`) and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import listing as ops
 from tidemark.plans.workspace import run_folder, utc_session
 from tidemark.sources.landing import ETF_LISTING, LISTING_COLUMNS, read_landing
-from tidemark.sources.responses import LISTING_PAYLOAD_RECORDS_SQL, listing_records
-from tidemark.sources.tables import read_or_empty, table_exists, write_snapshot
+from tidemark.sources.responses import LISTING_ENDPOINT, LISTING_PAYLOAD_RECORDS_SQL, listing_records, rejects
+from tidemark.sources.tables import read_or_empty, table_exists, write_snapshot, write_table
 
 BRONZE_SCHEMA = ETF_LISTING.__class__([f for f in ETF_LISTING.fields if f.name in LISTING_COLUMNS])
 
@@ -47,7 +48,7 @@ def listing_bronze_load(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def promote_listing(spark: SparkSession, bronze: DataFrame, target_path: str, output_path: str) -> DataFrame:
     """Fill, number and upsert the bronze listing into silver (created on first load)."""
-    rows = ops.silver_from_bronze(bronze)
+    rows = ops.silver_from_bronze(bronze, f"{output_path}.ranges")
     if table_exists(spark, target_path):
         from tidemark.operators.merge import upsert
         rows = upsert(spark.read.parquet(target_path), rows, [ops.KEY])
@@ -120,8 +121,6 @@ def listing_history_intervals(spark: SparkSession, landing_dir: str) -> DataFram
 
 def listing_merge_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Audit of the last upsert: the latest snapshot merged into the load of all earlier ones."""
-    from pyspark.sql import functions as F
-
     listing = _listing(spark, landing_dir)
     latest = listing.agg(F.max("fetched_at")).first()[0]
     earlier = listing.where(F.col("fetched_at") < F.lit(latest))
@@ -129,6 +128,11 @@ def listing_merge_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     return ops.merge_audit(ops.bronze_from_snapshots(earlier), source)
 
 
+def listing_price_moves(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Price change of every instrument between consecutive snapshots, for spotting bad ticks."""
+    return ops.price_moves(_listing(spark, landing_dir))
+
+
 def listing_payload_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     utc_session(spark)
     records = listing_records(read_landing(spark, landing_dir, "api_responses"))
@@ -140,11 +144,11 @@ def listing_landed_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     All usable etf/list responses together form one snapshot, later than any stored one.
     """
-    from pyspark.sql import functions as F
-
     folder = run_folder(spark, "listing_landed")
     bronze_listing(spark, _listing(spark, landing_dir), folder)
-    records = listing_records(read_landing(spark, landing_dir, "api_responses"))
+    responses = read_landing(spark, landing_dir, "api_responses").where(F.col("endpoint") == LISTING_ENDPOINT)
+    write_table(rejects(responses), f"{folder}/quarantine/responses")
+    records = listing_records(responses)
     snapshot = records.select(F.lit(1).cast("long").alias("fetched_at_rank"), *LISTING_COLUMNS)
     snapshot = snapshot.withColumn("fetched_at", F.col("fetched_at_rank").cast("timestamp")).drop("fetched_at_rank")
     return upsert_listing(spark, snapshot, f"{folder}/bronze/etf_list/v1", f"{folder}/bronze/etf_list/v2")

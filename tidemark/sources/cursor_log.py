@@ -49,6 +49,12 @@ def logged_cursors(log: DataFrame, process: str = PROCESS) -> DataFrame:
     return process_rows(log, process).groupBy(*SERIES_KEYS).agg(F.max("fecha_extraccion").alias("logged"))
 
 
+def compacted(log: DataFrame) -> DataFrame:
+    """The log with one row per process and series: its greatest cursor. Process names are trimmed and in lower case."""
+    return log.groupBy(F.lower(F.trim("proceso")).alias("proceso"), *SERIES_KEYS).agg(
+        F.max("fecha_extraccion").alias("fecha_extraccion")).select("fecha_extraccion", "proceso", *SERIES_KEYS)
+
+
 def latest_cursors(log: DataFrame, tracked: DataFrame, as_of: datetime, process: str = PROCESS) -> DataFrame:
     """Cursor per enabled series: the log's greatest entry, else its earliest start_from at 00:00, else `as_of`.
 

@@ -15,6 +15,7 @@ them. API keys go into the request sent, never into stored text.
 
 from __future__ import annotations
 
+import http.client
 import time
 import urllib.error
 import urllib.parse
@@ -25,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.numbering import number_rows, range_chunks
+from tidemark.operators.numbering import CHUNK, number_rows, placed_in_ranges
 from tidemark.sources.landing import API_RESPONSES
 
 Transport = Callable[[str, dict], tuple]
@@ -39,7 +40,7 @@ def http_transport(base_url: str, api_key: str | None = None, timeout: float = 3
         query = {k: v for k, v in params.items() if v is not None}
         if api_key:
             query["apikey"] = api_key
-        url = f"{base_url.rstrip('/')}/{endpoint}"
+        url = f"{base_url.rstrip('/')}/{urllib.parse.quote(endpoint)}"
         if query:
             url = f"{url}?{urllib.parse.urlencode(query)}"
         try:
@@ -47,26 +48,26 @@ def http_transport(base_url: str, api_key: str | None = None, timeout: float = 3
                 return resp.status, resp.read().decode("utf-8", "replace"), None
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", "replace"), None
-        except (urllib.error.URLError, OSError, ValueError) as err:
+        except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as err:
             text = str(getattr(err, "reason", err))
             return None, None, text.replace(api_key, "***") if api_key else text
 
     return send
 
 
-def request_table(windows: DataFrame, first_id: int = 1) -> DataFrame:
+def request_table(windows: DataFrame, staging: str, first_id: int = 1) -> DataFrame:
     """Request rows from planned fetch windows (endpoint, from_day, to_day per series).
 
     Ids are gapless from `first_id` in endpoint order, so a rerun of the same
-    plan gives the same ids.
+    plan gives the same ids. `staging` is a new path for the requests in ranges.
     """
     staged = windows.select(
         "endpoint", "symbol", "timeframe",
         F.date_format("from_day", "yyyy-MM-dd").alias("from_day"),
         F.date_format("to_day", "yyyy-MM-dd").alias("to_day"),
     )
-    numbered = number_rows(staged, "request_id", ["endpoint", "from_day", "to_day"],
-                           chunk=range_chunks(staged, "endpoint"), start=first_id)
+    order = ["endpoint", "from_day", "to_day"]
+    numbered = number_rows(placed_in_ranges(staged, order, staging), "request_id", order, chunk=F.col(CHUNK), start=first_id)
     return numbered.select(*REQUEST_COLUMNS)
 
 

@@ -25,9 +25,9 @@ def _normal(path: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` holds a committed dataset."""
+    """True when `path` holds a dataset whose write was committed; a half-written folder does not count."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
