@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.llm import near_duplicates
 from tidemark.llm.near_duplicates import marked, near_duplicate_groups
 
 
@@ -55,6 +56,21 @@ def test_groups_equal_brute_force(spark, rows):
     assert found == brute_force(rows)
 
 
+@pytest.mark.parametrize("few_pairs", [near_duplicates.FEW_PAIRS, 0])
+def test_large_group_without_its_original(spark, monkeypatch, few_pairs):
+    monkeypatch.setattr(near_duplicates, "FEW_PAIRS", few_pairs)
+    draw = random.Random(11)
+    vocabulary = [f"word{i}" for i in range(5_000)]
+    origin, rows = draw.choices(vocabulary, k=300), []
+    for doc in range(200):
+        copy = list(origin)
+        for place in draw.sample(range(300), 5):
+            copy[place] = draw.choice(vocabulary)
+        rows.append((doc, " ".join(copy)))
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows)
+
+
 def test_kept_marks_one_document_of_each_group(spark, rows):
     groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
     assert groups.where("kept <> (doc_id = component_id)").count() == 0

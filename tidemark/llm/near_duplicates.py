@@ -8,9 +8,11 @@ collapse to their smallest document first, so exact copies never meet each other
    those enter the inverted lists, and a passage that thousands of documents quote drops out.
 2. In a list, every document meets the list's hubs, the documents whose retained values are the most
    common among all (the likely origin of a group of near copies), and short lists meet in full.
-   Pairs grow with the entries of the lists, not with the square of a group.
 3. The sketch of a pair's union estimates its similarity; pairs far below the threshold leave.
 4. What remains is compared on full sets, and links join into components.
+5. A long list whose documents are in several components may still hide links between them. Its
+   documents meet in small random blocks, which joins large groups after few comparisons; then each
+   document outside the list's largest component meets all documents of other components.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ WORDS = 5
 SKETCH = 48
 SHARED = 18
 SHORT_LIST = 24
+BLOCK = 16
+WIDE_BLOCK = 256
+FEW_PAIRS = 2_000_000
 CELLS = 1 << 20
 PLACES = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -116,6 +121,43 @@ def candidate_pairs(entries: DataFrame) -> DataFrame:
     )
 
 
+def long_lists(entries: DataFrame) -> DataFrame:
+    """(value, doc_id, n_shingles, members) of the lists that don't meet in full."""
+    sizes = entries.groupBy("value").agg(F.count("*").alias("members")).where(F.col("members") > SHORT_LIST)
+    return entries.join(sizes, "value").select("value", "doc_id", "n_shingles", "members")
+
+
+def unsettled(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """Entries of the lists whose documents are in several components; `apart` marks those outside the list's largest."""
+    owned = lists.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    largest = (
+        owned.groupBy("value", "component").agg(F.count("*").alias("own"))
+        .groupBy("value").agg(F.max(F.struct("own", "component")).alias("main"), F.count("*").alias("components"))
+        .where("components > 1").select("value", F.col("main.component").alias("main"))
+    )
+    return owned.join(largest, "value").withColumn("apart", F.col("component") != F.col("main")).drop("main")
+
+
+def pairs_apart(lists: DataFrame, turn: int | None = None) -> DataFrame:
+    """Distinct pairs (a < b) of documents of different components that share a list.
+
+    With a `turn`, only documents that it deals to the same block of about `BLOCK`; without, all.
+    The blocks also spread a long list over many tasks.
+    """
+    size = BLOCK if turn is not None else WIDE_BLOCK
+    blocks = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.lit(1.0), F.col("members") / size)))).cast("long")
+    block = F.pmod(F.xxhash64("doc_id", F.lit(turn or 0)), blocks)
+    right = lists.select("value", block.alias("block"), F.col("doc_id").alias("other"), F.col("n_shingles").alias("size"),
+                         F.col("component").alias("beside"))
+    left = lists.where("apart").withColumn("block", block if turn is not None else F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return (
+        left.join(right, ["value", "block"])
+        .where("component <> beside and 100 * least(n_shingles, size) >= 75 * greatest(n_shingles, size)")
+        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    )
+
+
 def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep pairs whose union sketch doesn't rule the similarity out (five standard errors below it)."""
     for batch in batches:
@@ -163,6 +205,34 @@ def marked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
+def similar_pairs(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Those of `pairs` with Jaccard similarity 0.75 or more."""
+    likely = stored(_with_sides(pairs, sketches.select("doc_id", "sketch"), "sketch")
+                    .mapInArrow(_estimated, "a long, b long"), "likely-pairs")
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    full = stored(marked(texts, wanted)
+                  .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "shingle-sets")
+    return _with_sides(likely, full, "shingles").mapInArrow(_similar, "a long, b long")
+
+
+def linked_documents(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """(node, component) of the documents that are linked with another, over all links."""
+    entries = stored(list_entries(sketches), "sketch-lists")
+    components = connected_components(similar_pairs(candidate_pairs(entries), texts, sketches))
+    lists, turn, before = stored(long_lists(entries), "long-lists"), 0, float("inf")
+    while True:
+        open_lists = stored(unsettled(lists, components), "open-lists")
+        left = open_lists.where("apart").agg(F.sum("members")).first()[0] or 0
+        if not left:
+            return components
+        last = left <= FEW_PAIRS or left > before / 2
+        links = similar_pairs(pairs_apart(open_lists, None if last else turn), texts, sketches)
+        components = connected_components(links.union(components.select("node", "component")))
+        if last:
+            return components
+        turn, before = turn + 1, left
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """Group of every document: (doc_id, n_shingles, component_id, kept).
 
@@ -177,14 +247,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     prints = ["n_shingles", "print_a", "print_b"]
     groups = sketches.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("first"))
     first = sketches.join(groups.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    pairs = candidate_pairs(stored(list_entries(first), "sketch-lists"))
-    likely = stored(_with_sides(pairs, first.select("doc_id", "sketch"), "sketch")
-                    .mapInArrow(_estimated, "a long, b long"), "likely-pairs")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = stored(marked(texts, wanted)
-                  .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "shingle-sets")
-    links = _with_sides(likely, full, "shingles").mapInArrow(_similar, "a long, b long")
-    members = connected_components(links)
+    members = linked_documents(texts, first)
     return (
         sketches.join(groups, prints, "left")
         .join(members.withColumnRenamed("node", "first"), "first", "left")
