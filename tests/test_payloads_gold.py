@@ -101,3 +101,16 @@ def test_streamed_bars_equal_the_batch_load(spark, data_root, table):
     folder = str(data_root / table)
     streamed, loaded = jobs.stream_bars_append_newer(spark, folder), bars.bars_bronze_load(spark, folder)
     assert streamed.exceptAll(loaded).isEmpty() and loaded.exceptAll(streamed).isEmpty()
+
+
+def test_streams_of_part_files_in_no_order_of_time(spark, sf_small, tmp_path):
+    rows = spark.read.parquet(f"{sf_small}/price_bars.parquet")
+    middle = rows.agg(F.expr("percentile_approx(fetched_at, 0.5)")).first()[0]
+    for part in ("fetched_at > '{0}'", "fetched_at <= '{0}'"):  # the newer file comes first
+        rows.where(part.format(middle)).coalesce(1).write.mode("append").parquet(f"{tmp_path}/price_bars.parquet")
+    spark.read.parquet(f"{sf_small}/tracked_series.parquet").write.parquet(f"{tmp_path}/tracked_series.parquet")
+    folder = str(tmp_path)
+    streamed, loaded = jobs.stream_bars_append_newer(spark, folder), bars.bars_bronze_load(spark, folder)
+    assert streamed.exceptAll(loaded).isEmpty() and loaded.exceptAll(streamed).isEmpty()
+    kept = jobs.stream_bars_dedupe(spark, folder).drop("fetched_at", "request_id").distinct()
+    assert rows.select(kept.columns).distinct().exceptAll(kept).isEmpty()
