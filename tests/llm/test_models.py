@@ -54,3 +54,10 @@ def test_language_model_beats_single_words(spark, sf_small):
     held_out = [r for r in rows if r.held_out and r.doc_id > 0]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
     assert {r.doc_id: r.n_tokens for r in rows if r.doc_id in (-1, -2, -3)} == {-1: 1, -2: 1, -3: 4}
+
+
+def test_chain_learns_from_every_document_of_a_rare_label(spark):
+    sample = spark.range(8_200).selectExpr("id as doc_id", "int(id < 200) as toxic")
+    drawn = toxicity.chain_sample(sample, {1: 200, 0: 8_000}).groupBy("toxic").count().collect()
+    sizes = {r.toxic: r["count"] for r in drawn}
+    assert sizes[1] == 200 and abs(sizes[0] - toxicity.CHAIN_SAMPLE_PER_LABEL) < 200

@@ -179,6 +179,13 @@ def sampled(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFram
     return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
+def chain_sample(sample: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """About CHAIN_SAMPLE_PER_LABEL documents with each label, all of them where `sizes` has fewer."""
+    toxic, clean = (CHAIN_SAMPLE_PER_LABEL / max(1, sizes.get(label, 0)) for label in (1, 0))
+    share = F.when(F.col("toxic") == 1, toxic).otherwise(clean)
+    return sample.where(F.pmod(F.xxhash64("doc_id", F.lit("chain")), F.lit(1 << 30)) < share * (1 << 30))
+
+
 def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on a bounded sample of labelled documents (SAMPLE_PER_LABEL with each label)."""
     sample = stored(sampled(documents, labels, SAMPLE_PER_LABEL), "toxicity-sample")
@@ -212,10 +219,8 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
             yield pa.RecordBatch.from_arrays(
                 [part.column("toxic"), pa.array([levels[i:j].tobytes() for i, j in zip(starts[:-1], starts[1:])], pa.binary())], ["toxic", "levels"])
 
-    share = CHAIN_SAMPLE_PER_LABEL / SAMPLE_PER_LABEL
-    few = sample.where((F.pmod(F.xxhash64("doc_id", F.lit("chain")), F.lit(1000)) < 1000 * share) | F.lit(sum(sizes.values()) < 2 * CHAIN_SAMPLE_PER_LABEL))
     rows = [(r.toxic, np.frombuffer(r.levels, np.uint8).astype(np.int64))
-            for r in few.mapInArrow(measured, "toxic int, levels binary").toLocalIterator()]
+            for r in chain_sample(sample, sizes).mapInArrow(measured, "toxic int, levels binary").toLocalIterator()]
     toxic = np.array([t == 1 for t, _ in rows], bool)
     levels = np.concatenate([np.zeros(0, np.int64), *(x for _, x in rows)])
     starts = np.append(0, np.cumsum([len(x) for _, x in rows])).astype(np.int64)
