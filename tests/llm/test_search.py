@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 import numpy as np
 
 from tidemark.llm.decontamination import common_subsequence, find_leaks
-from tidemark.llm.licences import find_licences
+from tidemark.llm.licences import TEMPLATES, find_licences
 from tidemark.llm.neighbours import nearest
 
 
@@ -73,3 +74,15 @@ def test_licence_statements(spark):
     # Document 7 matches by each of its three lines and as a whole.
     assert {r.doc_id: (r.licence, r.mentions) for r in found} == {1: ("MIT", 1), 2: ("Apache-2.0", 1), 7: ("GPL-2.0", 4)}
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_licence_statements_inside_and_across_lines(spark):
+    notice = next(text for name, text in TEMPLATES if name == "MIT" and "AS IS" in text)
+    header = next(text for name, text in TEMPLATES if name == "GPL-3.0" and "free software" in text)
+    rows = [  # texts made up for the test
+        (1, "Some words before. Released under the MIT License. More words after it on the same line."),
+        (2, "Copyright 2020 A. Nobody\n\n" + textwrap.fill(" ".join(notice.split()), 80) + "\n\n" + "\n".join(f"code {i} follows" for i in range(300))),
+        (3, textwrap.fill(header, 80) + "\n" + "\n".join(f"line {i} follows" for i in range(300))),
+    ]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.licence, r.mentions) for r in found} == {1: ("MIT", 1), 2: ("MIT", 1), 3: ("GPL-3.0", 1)}

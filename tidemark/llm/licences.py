@@ -1,13 +1,17 @@
 """Licence statements in whole documents, found by Dice similarity over word bigrams.
 
-A document's lines and the document as a whole are normalised to lower-case words and compared with
-short licence templates. Two texts of m and n bigrams reach similarity d only if the smaller has at
-least d / (2 - d) times as many as the larger, so a passage meets only templates of a near size.
+Documents are lower-case words, whatever lines they stand on. Two texts of m and n bigrams reach
+similarity d only if they share at least n d / (2 - d), so a passage close to a template holds one
+of the template's anchors, its longest bigrams. Each anchor in a text says where the statement would
+start and end; the windows between such starts and ends are compared with the template in full.
 Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,52 +36,107 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+     associated documentation files (the "Software"), to deal in the Software without restriction, including without
+     limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+     Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+     The above copyright notice and this permission notice shall be included in all copies or substantial portions of
+     the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+     LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+     THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+     CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+     THE SOFTWARE."""),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
 ]
 
 
-def bigrams(text: Column) -> Column:
-    """Distinct pairs of neighbouring words, which are lower-case runs of letters and digits."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+def split_words(text: Column) -> Column:
+    """Lower-case runs of letters and digits."""
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+
 
+def bigrams(words: Column) -> Column:
+    """Distinct pairs of neighbouring words."""
     def pairs(w: Column) -> Column:
-        rest = F.size(w) - 1
+        rest = F.greatest(F.size(w) - 1, F.lit(0))
         return F.array_distinct(F.zip_with(F.slice(w, 1, rest), F.slice(w, 2, rest), lambda a, b: F.concat_ws(" ", a, b)))
 
     return F.transform(F.array(words), pairs)[0]  # the array binds the words, which are then split once
 
 
+def anchor_places(statements: dict[int, list[str]], least: float) -> dict[str, list[list[int]]]:
+    """Anchors with (template, words before, words after) of each place; a text sharing `least` of a template's bigrams has one."""
+    places = defaultdict(list)
+    for template, words in statements.items():
+        pairs = [" ".join(pair) for pair in zip(words, words[1:])]
+        distinct = sorted(set(pairs), key=lambda pair: (-len(pair), pair))
+        anchors = set(distinct[: len(distinct) - math.ceil(least * len(distinct) - 1e-9) + 1])
+        for at, pair in enumerate(pairs):
+            if pair in anchors:
+                places[pair].append([template, at, len(words) - 1 - at])
+    return dict(places)
+
+
 def find_licences(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, licence, similarity, mentions) of every document that states a licence.
 
     `similarity` is that of its closest passage and `mentions` counts the passages that match the
-    licence; a passage counts for its closest template alone, ties going to the first name. Null,
-    empty and one-word texts match nothing.
+    licence; of passages that overlap only the closest counts, ties going to the first name. A
+    document of several lines is also one passage as a whole. Null, empty and one-word texts match nothing.
     """
-    spark = documents.sparkSession
+    spark, least = documents.sparkSession, similarity / (2 - similarity)
     known = (
         spark.createDataFrame(list(enumerate(templates)), "template int, named struct<licence: string, statement: string>")
-        .select("template", "named.licence", bigrams(F.col("named.statement")).alias("pairs"))
-        .select("template", "licence", F.size("pairs").alias("template_size"), F.explode("pairs").alias("pair"))
+        .select("template", "named.licence", split_words(F.col("named.statement")).alias("words"))
     )
-    longest = max(len(statement.split()) for _, statement in templates) * (2 - similarity) / similarity
-    lines = F.filter(F.split("text", "\n"), lambda line: line != "")
-    whole = F.when(F.size(lines) > 1, F.array("text")).otherwise(F.array().cast("array<string>"))
+    statements = {r.template: r.words for r in known.collect()}
+    places = anchor_places(statements, least)
+    lookup = F.create_map(*[F.lit(x) for item in places.items() for x in item])
+    firsts = sorted({pair.split(" ")[0] for pair in places})
+    reach = int(max(map(len, statements.values())) / least) * max(map(len, places.values()))
+
+    def spots(w: Column) -> Column:
+        def anchor(word: Column, i: Column) -> Column:
+            pair = F.concat_ws(" ", word, F.get(w, i + 1))
+            return F.when(word.isin(firsts) & pair.isin(list(places)), F.struct(i.alias("at"), pair.alias("pair")))
+
+        return F.flatten(F.transform(F.filter(F.transform(w, anchor), lambda h: h.isNotNull()), lambda h: F.transform(
+            F.element_at(lookup, h["pair"]),
+            lambda p: F.struct(p[0].alias("template"), (h["at"] - p[1]).alias("start"), (h["at"] + p[2]).alias("end")))))
+
+    def windows(found: Column, last: Column) -> Column:
+        def ends(spot: Column, k: Column) -> Column:
+            size = spot["end"] - spot["start"] + 1
+            near = F.filter(F.slice(found, k + 1, F.lit(reach)), lambda o: (o["template"] == spot["template"])
+                            & (o["end"] - spot["start"] + 1).between(size * least, size / least))
+            return F.transform(near, lambda o: F.struct(
+                spot["template"].alias("template"), F.greatest(spot["start"], F.lit(0)).alias("start"), F.least(o["end"], last).alias("end")))
+
+        return F.flatten(F.transform(found, ends))
+
+    whole = F.when(F.col("several"), F.transform("spots", lambda s: F.struct(
+        s["template"].alias("template"), F.lit(-1).alias("start"), (F.size("words") - 1).alias("end")))).otherwise(F.slice("spots", 1, 0))
     passages = (
-        documents.select("doc_id", F.posexplode(F.concat(lines, whole)).alias("place", "passage"))
-        .where(F.length("passage") <= longest * 30)
-        .select("doc_id", "place", F.explode(F.array(bigrams(F.col("passage")))).alias("pairs"))
-        .where(F.size("pairs").between(1, int(longest)))
-        .select("doc_id", "place", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
+        documents.select("doc_id", F.col("text").rlike("[^\n]\n+[^\n]").alias("several"), F.inline(F.transform(
+            F.array(split_words(F.col("text"))), lambda w: F.struct(w.alias("words"), spots(w).alias("spots")))))
+        .where(F.size("spots") > 0)
+        .select("doc_id", "words", F.inline(F.array_distinct(F.concat(windows(F.col("spots"), F.size("words") - 1), whole))))
+        .select("doc_id", "template", "start", "end", F.slice(
+            "words", F.greatest("start", F.lit(0)) + 1, F.col("end") - F.greatest("start", F.lit(0)) + 1).alias("passage"))
     )
-    near = (F.least("size", "template_size") >= similarity / (2 - similarity) * F.greatest("size", "template_size"))
+    pairs = known.select("template", "licence", bigrams(F.col("words")).alias("stated"))
+    dice = F.transform(F.array(bigrams(F.col("passage"))), lambda p: 2 * F.size(F.array_intersect(p, "stated")) / (F.size(p) + F.size("stated")))[0]
+
+    def closest(w: Column) -> Column:
+        return ~F.exists("near", lambda v: (v < w) & ((v["start"] < 0) == (w["start"] < 0)) & (v["start"] <= w["end"]) & (w["start"] <= v["end"]))
+
     return (
-        passages.join(F.broadcast(known), "pair").where(near)
-        .groupBy("doc_id", "place", "template", "licence", "size", "template_size").agg(F.count("*").alias("shared"))
-        .withColumn("dice", 2 * F.col("shared") / (F.col("size") + F.col("template_size")))
-        .where(F.col("dice") >= similarity)
-        .groupBy("doc_id", "place").agg(F.min(F.struct((-F.col("dice")).alias("far"), "licence")).alias("best"))
-        .groupBy("doc_id", F.col("best.licence").alias("licence"))
-        .agg((-F.min("best.far")).alias("similarity"), F.count("*").alias("mentions"))
+        passages.join(F.broadcast(pairs), "template").withColumn("dice", dice).where(F.col("dice") >= similarity)
+        .groupBy("doc_id").agg(F.collect_set(F.struct((-F.col("dice")).alias("far"), "licence", "start", "end")).alias("near"))
+        .select("doc_id", F.inline(F.filter("near", closest)))
+        .groupBy("doc_id", "licence").agg((-F.min("far")).alias("similarity"), F.count("*").alias("mentions"))
     )
 
 
