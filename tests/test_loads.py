@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from tidemark.plans import bars, listing
+from tidemark.plans import bars, gold, listing
 from tidemark.sources import responses
 
 FOLDERS = ["sf0.001", "odd"]
@@ -79,6 +79,12 @@ CASES = [
     (bars.bars_gap_fill_rows, bars.BARS_GAP_FILL_ROWS_SQL),
     (bars.bars_write_partitioned, bars.BARS_WRITE_PARTITIONED_SQL),
     (bars.bars_duplicate_records, bars.BARS_DUPLICATE_RECORDS_SQL),
+    (bars.bars_landed_repair, bars.BARS_LANDED_REPAIR_SQL),
+    (bars.bars_run_summary, bars.BARS_RUN_SUMMARY_SQL),
+    (bars.bars_load_by_month, bars.BARS_LOAD_BY_MONTH_SQL),
+    (gold.bars_silver_gold_rollup, gold.BARS_GOLD_ROLLUP_SQL),
+    (gold.bars_gold_refresh, gold.BARS_GOLD_REFRESH_SQL),
+    (listing.listing_silver_refresh, listing.LISTING_SILVER_REFRESH_SQL),
 ]
 
 

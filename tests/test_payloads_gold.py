@@ -8,10 +8,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators import gold
 from tidemark.operators.bars import revision_sizes
 from tidemark.operators.merge import insert_only, upsert
 from tidemark.operators.sorting import sort_optional
-from tidemark.plans import bars, gold, listing
+from tidemark.plans import bars, listing
 from tidemark.sources.cursor_log import compacted
 from tidemark.sources.responses import bar_records, classify
 from tidemark.streaming import jobs

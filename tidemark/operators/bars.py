@@ -8,6 +8,8 @@ turned into a UTC instant (null when the text gives no time).
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from tidemark.functions.times import (
     utc_day,
 )
 from tidemark.functions.values import missing
-from tidemark.operators.merge import batch_marks, earliest_per_key, high_water_marks, latest_per_key
+from tidemark.operators.merge import batch_marks, earliest_per_key, high_water_marks, keyed, latest_per_key
 from tidemark.operators.numbering import number_rows
 from tidemark.sources.landing import BAR_COLUMNS, BAR_VALUES, SERIES_KEYS
 
@@ -69,10 +71,11 @@ def replay_marks(timed: DataFrame, target: DataFrame | None = None, batch: str =
 
 
 def newer_only_load(timed: DataFrame, target: DataFrame | None = None, batch: str = BATCH,
-                    order: list[str] | None = None) -> DataFrame:
+                    order: list[str] | None = None, stored_marks: DataFrame | None = None) -> DataFrame:
     """Rows a strict newer-than-mark replay of every batch appends to `target`.
 
-    Columns: series, `ts`, the batch column and the bar values.
+    Columns: series, `ts`, the batch column and the bar values. `stored_marks`, the `mark` of each
+    stored series, saves reading `target` for them.
 
     A time is accepted only from the first batch holding it (later batches'
     marks are at least that time), and only if it is newer than that batch's
@@ -90,43 +93,77 @@ def newer_only_load(timed: DataFrame, target: DataFrame | None = None, batch: st
     earlier = Window.partitionBy(*SERIES_KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.withColumn("mark", F.max("_newest").over(earlier)).drop("_newest")
     if target is not None:
-        stored_marks = high_water_marks(target, SERIES_KEYS, "date", "_stored")
-        marks = marks.join(stored_marks, SERIES_KEYS, "left").withColumn("mark", F.greatest("mark", "_stored"))
+        stored_marks = high_water_marks(target, SERIES_KEYS, "date")
+    if stored_marks is not None:
+        before = stored_marks.select(*SERIES_KEYS, F.col("mark").alias("_stored"))
+        marks = marks.join(before, SERIES_KEYS, "left").withColumn("mark", F.greatest("mark", "_stored"))
     accepted = first.join(marks.select(*SERIES_KEYS, *order, "mark"), [*SERIES_KEYS, *order])
     accepted = accepted.where(F.col("mark").isNull() | (F.col(TIME) > F.col("mark")))
     return accepted.select(*SERIES_KEYS, TIME, batch, *BAR_VALUES)
 
 
-def insert_only_load(timed: DataFrame) -> DataFrame:
-    """Each timed key with its row from the first batch holding it (plus that batch's request_id)."""
-    rows = timed.where(F.col(TIME).isNotNull())
-    return earliest_per_key(rows, [*SERIES_KEYS, TIME], BATCH_ORDER, [BATCH, *BAR_VALUES])
+def insert_only_load(timed: DataFrame, batch: str = BATCH, order: list[str] | None = None) -> DataFrame:
+    """Each timed key with its row from the first batch holding it (plus that batch's id)."""
+    rows = keyed(timed, [*SERIES_KEYS, TIME])
+    return earliest_per_key(rows, [*SERIES_KEYS, TIME], order or BATCH_ORDER, [batch, *BAR_VALUES])
 
 
-def upsert_load(timed: DataFrame) -> DataFrame:
-    """Each timed key with its row from the last batch holding it."""
-    rows = timed.where(F.col(TIME).isNotNull())
-    return latest_per_key(rows, [*SERIES_KEYS, TIME], BATCH_ORDER, [BATCH, *BAR_VALUES])
+def upsert_load(timed: DataFrame, batch: str = BATCH, order: list[str] | None = None) -> DataFrame:
+    """Each timed key with its row from the last batch holding it (plus that batch's id)."""
+    rows = keyed(timed, [*SERIES_KEYS, TIME])
+    return latest_per_key(rows, [*SERIES_KEYS, TIME], order or BATCH_ORDER, [batch, *BAR_VALUES])
 
 
-def merge_audit(timed: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """Per batch: rows, untimed, not newer than the mark, repeated and accepted."""
-    marks = replay_marks(timed, target).select(*SERIES_KEYS, BATCH, "mark")
-    acc = newer_only_load(timed, target).groupBy(BATCH, *SERIES_KEYS).agg(F.count(F.lit(1)).alias("accepted"))
-    rows = timed.join(marks, [*SERIES_KEYS, BATCH], "left")
-    t = F.col(TIME)
-    newer = t.isNotNull() & (F.col("mark").isNull() | (t > F.col("mark")))
-    per_batch = rows.groupBy(BATCH, *SERIES_KEYS).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(t.isNull()).alias("untimed"),
-        F.count_if(t.isNotNull() & ~newer).alias("not_newer"),
-        F.count_if(newer).alias("_newer"),
-    )
-    out = per_batch.join(acc, [BATCH, *SERIES_KEYS], "left").withColumn("accepted", F.coalesce("accepted", F.lit(0)))
-    return out.select(
-        BATCH, *SERIES_KEYS, "rows", "untimed", "not_newer",
-        (F.col("_newer") - F.col("accepted")).alias("repeated"), "accepted",
-    )
+def changed_bars(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Rows of `source` (one per series and time) that are new to `target` or differ from its row.
+
+    Adds `change`, 'inserted' or 'updated', and `old_close`. Null equals null, NaN equals NaN, -0.0 equals 0.
+    """
+    old = target.select(*SERIES_KEYS, "date", F.struct(*BAR_VALUES).alias("_old"))
+    both = source.join(old, [*SERIES_KEYS, "date"], "left")
+    differs = functools.reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_old.{c}")) for c in BAR_VALUES])
+    return both.where(F.col("_old").isNull() | differs).select(
+        *SERIES_KEYS, "date", F.when(F.col("_old").isNull(), "inserted").otherwise("updated").alias("change"),
+        *BAR_VALUES, F.col("_old.close").alias("old_close"))
+
+
+def renumbered(bronze: DataFrame, silver: DataFrame, inserted: DataFrame, marks: DataFrame) -> DataFrame:
+    """Silver rows for `bronze`, the bars of some parts after a repair, from `silver`, the same parts before it.
+
+    `inserted` holds the new bars and `marks` the series' row counts before them. A series' rows from its first
+    new bar on are numbered anew, so all of them must be among the parts; earlier rows keep their id.
+    """
+    first = inserted.groupBy(*SERIES_KEYS).agg(F.min("date").alias("_first"))
+    rows = bronze.join(first, SERIES_KEYS, "left").join(silver.select(*SERIES_KEYS, "date", "id"), [*SERIES_KEYS, "date"], "left")
+    moved = F.col("_first").isNotNull() & (F.col("date") >= F.col("_first"))
+    later = rows.where(moved)
+    # A series' ids go on from its last row before the first new bar: one less than the old id of the next, or all of them.
+    base = later.groupBy(*SERIES_KEYS).agg(F.min("id").alias("_next")).join(marks, SERIES_KEYS, "left").select(
+        *SERIES_KEYS, F.coalesce(F.col("_next") - 1, F.col("rows"), F.lit(0)).alias("_base"))
+    numbered = number_rows(later.drop("id").join(base, SERIES_KEYS), "id", ["date"], within=SERIES_KEYS,
+                           chunk=utc_day("date"), start=1, offset="_base")
+    return rows.where(~moved).select(*BAR_COLUMNS, "id").union(numbered.select(*BAR_COLUMNS, "id"))
+
+
+def merge_audit(timed: DataFrame) -> DataFrame:
+    """Per batch and series: rows, untimed, not newer than the mark, repeated and accepted.
+
+    The bars are counted once per batch and time. A time past the newest of all earlier batches is in none of
+    them, so a batch adds as many rows as it has such times.
+    """
+    batch = [*SERIES_KEYS, *BATCH_ORDER]
+    times = timed.groupBy(*batch, TIME).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*SERIES_KEYS).orderBy(*BATCH_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    marks = times.groupBy(*batch).agg(F.max(TIME).alias("_newest")).withColumn("_mark", F.max("_newest").over(earlier))
+    t, rows = F.col(TIME), F.col("_n")
+    newer = t.isNotNull() & (F.col("_mark").isNull() | (t > F.col("_mark")))
+    return times.join(marks, batch).groupBy(*batch).agg(
+        F.sum(rows).alias("rows"),
+        F.coalesce(F.sum(F.when(t.isNull(), rows)), F.lit(0)).alias("untimed"),
+        F.coalesce(F.sum(F.when(t.isNotNull() & ~newer, rows)), F.lit(0)).alias("not_newer"),
+        F.coalesce(F.sum(F.when(newer, rows - 1)), F.lit(0)).alias("repeated"),
+        F.count_if(newer).alias("accepted"),
+    ).select(BATCH, *SERIES_KEYS, "rows", "untimed", "not_newer", "repeated", "accepted")
 
 
 def late_batches(timed: DataFrame, target: DataFrame | None = None) -> DataFrame:
@@ -153,14 +190,14 @@ def cursor_rows(rows: DataFrame, time_col: str = TIME, process: str = "extraccio
     )
 
 
-def silver_rows(bronze: DataFrame, silver: DataFrame | None = None) -> DataFrame:
-    """Bronze rows newer than silver's per-series mark, with `id` continuing silver's numbering.
+def silver_rows(bronze: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """Bronze rows newer than silver's per-series `mark`, with `id` continuing from its number of `rows`.
 
     Positions are computed per (series, UTC day) chunk and shifted by the
     sizes of the earlier days, so a hot series is numbered by many tasks.
     """
-    if silver is not None:
-        state = silver.groupBy(*SERIES_KEYS).agg(F.max("date").alias("_mark"), F.max("id").alias("_base"))
+    if marks is not None:
+        state = marks.select(*SERIES_KEYS, F.col("mark").alias("_mark"), F.col("rows").alias("_base"))
         fresh = bronze.join(state, SERIES_KEYS, "left").where(F.col("_mark").isNull() | (F.col("date") > F.col("_mark")))
         fresh = fresh.withColumn("_base", F.coalesce("_base", F.lit(0)))
     else:

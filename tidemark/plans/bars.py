@@ -1,35 +1,51 @@
 """Price-bar jobs over a landing folder: incremental loads into bronze and silver, and their reports.
 
 The bronze load replays every fetched batch in (fetched_at, request_id)
-order, appending per series only bars strictly newer than the stored mark;
-after the data write it appends one cursor row per series to the log.
-Marks are read from the target, so a rerun after a stop appends nothing.
+order, appending per series only bars strictly newer than the stored mark.
+Bars, marks and one cursor row per series are published together, so a
+rerun after a stop appends nothing (see `bar_runs`).
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
 from tidemark.functions.times import instant_to_utc_wall, minutes_between, parse_wall_lenient, parse_wall_strict
 from tidemark.functions.times import utc_day, utc_wall_to_instant, wall_to_instant
 from tidemark.operators import bars as ops
+from tidemark.operators.gold import daily_bars
 from tidemark.operators.sorting import sorted_places
+from tidemark.plans.bar_runs import (
+    BRONZE,
+    BRONZE_SCHEMA,
+    BY_DAY,
+    GOLD,
+    RUNS,
+    RUNS_SCHEMA,
+    Added,
+    compact_bars,
+    load_months,
+    load_newer,
+    part_files,
+    repair_bars,
+)
 from tidemark.plans.workspace import run_folder, utc_session
 from tidemark.sources import cursor_log
-from tidemark.sources.landing import BAR_COLUMNS, BAR_VALUES, PRICE_BARS, SERIES_KEYS, read_landing
-from tidemark.sources.responses import RESPONSES_TO_RECORDS_SQL, bar_records, rejects
-from tidemark.sources.tables import append_rows, table_exists, write_table
-
-BRONZE_SCHEMA = StructType(
-    [PRICE_BARS["symbol"], PRICE_BARS["timeframe"], StructField("date", TimestampType(), True)]
-    + [PRICE_BARS[c] for c in BAR_VALUES]
+from tidemark.sources.landing import BAR_COLUMNS, BAR_VALUES, SERIES_KEYS, read_landing
+from tidemark.sources.published import Tables, part_label
+from tidemark.sources.responses import (
+    CHART_PREFIX,
+    RESPONSE_REASON_SQL,
+    RESPONSES_TO_RECORDS_SQL,
+    bar_records,
+    classify,
+    rejects,
 )
-SILVER_SCHEMA = StructType([*BRONZE_SCHEMA.fields, StructField("id", LongType(), True)])
+from tidemark.sources.tables import write_table
 
 FRESHNESS_AS_OF = "2026-04-05 00:00:00"
 RUN_DAY = "2026-04-05"
@@ -44,63 +60,33 @@ def timed_bars(spark: SparkSession, landing_dir: str) -> DataFrame:
     return ops.with_bar_time(bars, tracked)
 
 
-def load_bronze(spark: SparkSession, timed: DataFrame, bronze_path: str, log_path: str,
-                batch: str = ops.BATCH, order: list[str] | None = None) -> DataFrame:
-    """Append the newer-than-mark rows of every batch to bronze, then log the cursors.
+def fetched_tables(spark: SparkSession, landing_dir: str, job: str, partition_by: Sequence[str] = BY_DAY,
+                   promote: bool = True, gold: bool = False) -> tuple[Tables, Added]:
+    """New tables with every fetched batch loaded, as one run."""
+    tables = Tables(spark, run_folder(spark, job))
+    run = tables.begin("fetched")
+    added = load_newer(run, timed_bars(spark, landing_dir), partition_by=partition_by, promote=promote)
+    if gold:
+        run.replace(GOLD, daily_bars(added.silver), {"day": F.col("day")})
+    run.publish()
+    return tables, added
 
-    The replay runs once. On the first load it creates bronze; later, its
-    accepted rows are written to a staging table beside bronze (which also
-    cuts the lineage), then appended from there; an empty run writes nothing
-    to bronze. Only after the data write does each
-    series that received a timed row log its newest received bar time,
-    whether or not the load accepted it. Returns the staged rows (bronze
-    columns). Untimed rows are rejected.
-    """
-    target = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path) if table_exists(spark, bronze_path) else None
-    accepted = ops.newer_only_load(timed, target, batch, order)
-    if target is None:
-        # First load: the table is created from the replay, and a series' newest
-        # received time is always accepted, so the cursors come from the table.
-        write_table(ops.stored(accepted), bronze_path)
-        staged = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
-        cursors = ops.cursor_rows(staged, "date")
-    else:
-        staging = f"{bronze_path}.staged-{uuid.uuid4().hex[:12]}"
-        write_table(ops.stored(accepted), staging)
-        staged = spark.read.schema(BRONZE_SCHEMA).parquet(staging)
-        append_rows(spark, staged, bronze_path)
-        cursors = ops.cursor_rows(timed.where(F.col(ops.TIME).isNotNull()))
-    cursor_log.append_cursors(spark, cursors, log_path)
-    return staged
-
-
-def bronze_bars(spark: SparkSession, timed: DataFrame, folder: str) -> DataFrame:
-    path = f"{folder}/bronze/bars"
-    load_bronze(spark, timed, path, f"{folder}/cursor_log")
-    return spark.read.schema(BRONZE_SCHEMA).parquet(path)
+
+def untimed_counts(bars: DataFrame) -> DataFrame:
+    """Rows per series that no load takes for want of a bar time."""
+    return bars.where(parse_wall_lenient("date").isNull()).groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("rejected"))
 
 
 def bars_bronze_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Bronze after every fetched batch; the rows rejected for want of a bar time are counted per series beside it."""
-    folder, timed = run_folder(spark, "bars_bronze"), timed_bars(spark, landing_dir)
-    untimed = timed.where(F.col(ops.TIME).isNull()).groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("rejected"))
-    write_table(untimed, f"{folder}/quarantine/untimed_bars")
-    return bronze_bars(spark, timed, folder)
-
-
-def promote_bars(spark: SparkSession, bronze: DataFrame, silver_path: str) -> DataFrame:
-    """Append bronze rows newer than silver's per-series mark, numbering on from silver's ids."""
-    silver = spark.read.schema(SILVER_SCHEMA).parquet(silver_path) if table_exists(spark, silver_path) else None
-    rows = ops.silver_rows(bronze, silver)
-    append_rows(spark, rows, silver_path)
-    return rows
+    tables, added = fetched_tables(spark, landing_dir, "bars_bronze", partition_by=(), promote=False)
+    write_table(untimed_counts(read_landing(spark, landing_dir, "price_bars")), f"{tables.folder}/quarantine/untimed_bars")
+    return added.bronze
 
 
 def bars_silver_load(spark: SparkSession, landing_dir: str) -> DataFrame:
-    folder = run_folder(spark, "bars_silver")
-    bronze = bronze_bars(spark, timed_bars(spark, landing_dir), folder)
-    promote_bars(spark, bronze, f"{folder}/silver/bars")
-    return spark.read.schema(SILVER_SCHEMA).parquet(f"{folder}/silver/bars")
+    """Silver after every fetched batch."""
+    return fetched_tables(spark, landing_dir, "bars_silver", partition_by=())[1].silver
 
 
 def landed_timed(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -113,58 +99,106 @@ def landed_timed(spark: SparkSession, landing_dir: str) -> DataFrame:
 LANDED_ORDER = ["received_at", "response_id"]
 
 
-def landed_run(spark: SparkSession, landing_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Bronze load of all fetched batches, then the landed responses as the next run.
-
-    Returns (bronze before the run, rows the run added).
-    """
-    timed = timed_bars(spark, landing_dir)
-    bronze_path = f"{folder}/bronze/bars"
-    before = bronze_bars(spark, timed, folder)
-    write_table(rejects(read_landing(spark, landing_dir, "api_responses")), f"{folder}/quarantine/responses")
-    landed = landed_timed(spark, landing_dir)
-    added = load_bronze_landed(spark, landed, bronze_path, f"{folder}/cursor_log")
-    return before, added
+def landed_run(spark: SparkSession, landing_dir: str, job: str, promote: bool = False) -> Added:
+    """The landed responses as the next run after all fetched batches; returns what it stored."""
+    tables, _ = fetched_tables(spark, landing_dir, job, promote=promote)
+    return ingest_landed(spark, landing_dir, tables, "landed", promote=promote)
 
 
-def load_bronze_landed(spark: SparkSession, landed: DataFrame, bronze_path: str, log_path: str) -> DataFrame:
-    """Append a landed run to bronze (responses in arrival order) and return what it appended."""
-    return load_bronze(spark, landed, bronze_path, log_path, "response_id", LANDED_ORDER)
+def ingest_landed(spark: SparkSession, landing_dir: str, tables: Tables, name: str, partition_by: Sequence[str] = BY_DAY,
+                  promote: bool = True) -> Added:
+    """Load the landed responses into the stored tables as the run `name`: quarantine, bars, then cursors."""
+    run = tables.begin(name)
+    run.append("quarantine/responses", rejects(read_landing(spark, landing_dir, "api_responses")))
+    added = load_newer(run, landed_timed(spark, landing_dir), "response_id", LANDED_ORDER, partition_by, promote)
+    run.publish()
+    return added
 
 
 def bars_landed_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
-    utc_session(spark)
-    _, added = landed_run(spark, landing_dir, run_folder(spark, "bars_landed"))
-    return added
+    return landed_run(spark, landing_dir, "bars_landed").bronze
 
 
 def bars_cursor_advance(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Run the landed responses and return the cursor rows they log: newest bar time per series over usable, dated records."""
-    utc_session(spark)
-    landed_run(spark, landing_dir, run_folder(spark, "bars_cursors"))
-    landed = landed_timed(spark, landing_dir).where(F.col(ops.TIME).isNotNull())
-    return ops.cursor_rows(landed)
+    """Cursor rows that the landed run logs: newest bar time per series over usable, dated records."""
+    return landed_run(spark, landing_dir, "bars_cursors").cursors
 
 
 def bars_silver_increment(spark: SparkSession, landing_dir: str) -> DataFrame:
-    utc_session(spark)
-    folder = run_folder(spark, "bars_silver_increment")
-    before, _ = landed_run(spark, landing_dir, folder)
-    del before
-    silver_path = f"{folder}/silver/bars"
-    timed = timed_bars(spark, landing_dir)
-    first = ops.silver_rows(ops.stored(ops.newer_only_load(timed)), None)
-    write_table(first, silver_path)
-    bronze_after = spark.read.schema(BRONZE_SCHEMA).parquet(f"{folder}/bronze/bars")
-    return promote_bars(spark, bronze_after, silver_path)
+    """Silver rows that the landed run adds."""
+    return landed_run(spark, landing_dir, "bars_silver_increment", promote=True).silver
 
 
 def bars_insert_only_replay(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Gap-filling load: every key from the first batch holding it, never updated."""
-    folder = run_folder(spark, "bars_insert_only")
-    rows = ops.stored(ops.insert_only_load(timed_bars(spark, landing_dir)))
-    append_rows(spark, rows, f"{folder}/bronze/bars")
-    return spark.read.schema(BRONZE_SCHEMA).parquet(f"{folder}/bronze/bars")
+    tables = Tables(spark, run_folder(spark, "bars_insert_only"))
+    run = tables.begin("fetched")
+    repair_bars(run, timed_bars(spark, landing_dir), partition_by=(), update=False)
+    run.publish()
+    return tables.read(BRONZE, BRONZE_SCHEMA)
+
+
+def bars_landed_repair(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Corrections and gap fills that the landed responses bring to the stored bars."""
+    tables, _ = fetched_tables(spark, landing_dir, "bars_repair")
+    run = tables.begin("repair")
+    changes = repair_bars(run, landed_timed(spark, landing_dir), "response_id", LANDED_ORDER)
+    run.publish()
+    return changes
+
+
+def run_summary(spark: SparkSession, landing_dir: str, tables: Tables, name: str, partition_by: Sequence[str] = BY_DAY,
+                as_of: datetime | None = None) -> DataFrame:
+    """Load the landed responses as the run `name` and report per series what it did.
+
+    `as_of` is the run time, by default now. The cursor log of the landing folder is read as the one before the run.
+    """
+    added = ingest_landed(spark, landing_dir, tables, name, partition_by)
+    responses = classify(read_landing(spark, landing_dir, "api_responses")).where(
+        F.col("endpoint").startswith(CHART_PREFIX)).dropna(subset=SERIES_KEYS)
+    answers = responses.groupBy(*SERIES_KEYS).agg(
+        F.count(F.lit(1)).alias("responses"), F.count("reason").alias("rejected"))
+    records = landed_timed(spark, landing_dir).groupBy(*SERIES_KEYS).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col(ops.TIME).isNull()).alias("untimed"))
+    stored = added.bronze.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("added"))
+    log = read_landing(spark, landing_dir, "extraction_log").unionByName(added.cursors)
+    windows = cursor_log.request_windows(
+        cursor_log.latest_cursors(log, read_landing(spark, landing_dir, "tracked_series"), as_of), as_of)
+    report = answers
+    for part in (records, stored, added.cursors.select(*SERIES_KEYS, F.col("fecha_extraccion").alias("cursor")),
+                 windows.select(*SERIES_KEYS, F.col("from_day").alias("next_from_day"))):
+        report = report.join(part, SERIES_KEYS, "left")
+    return report.select(*SERIES_KEYS, "responses", "rejected", *[
+        F.coalesce(c, F.lit(0)).alias(c) for c in ("records", "untimed", "added")], "cursor", "next_from_day")
+
+
+def bars_run_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    tables, _ = fetched_tables(spark, landing_dir, "bars_run")
+    return run_summary(spark, landing_dir, tables, "landed", as_of=RUN_TIME)
+
+
+def bars_load_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load the fetched history in monthly runs and return one row about each."""
+    tables = Tables(spark, run_folder(spark, "bars_by_month"))
+    load_months(tables, timed_bars(spark, landing_dir))
+    return tables.read(RUNS, RUNS_SCHEMA)
+
+
+def bars_table_compact(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Merge the files that monthly appends left in the stored bars; one row per day with its files before and after."""
+    tables = Tables(spark, run_folder(spark, "bars_compact"))
+    load_months(tables, timed_bars(spark, landing_dir))
+    day, run = {"day": utc_day("date")}, tables.begin("compaction")
+
+    def files(name: str) -> DataFrame:
+        return part_files(tables.read(BRONZE, BRONZE_SCHEMA), day).groupBy("part").agg(F.count(F.lit(1)).alias(name))
+
+    before = files("files_before")
+    compact_bars(run)
+    run.publish()
+    rows = tables.read(BRONZE, BRONZE_SCHEMA).groupBy(day["day"].alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    return rows.withColumn("part", part_label({"day": F.col("day")})).join(before, "part").join(
+        files("files_after"), "part").select("day", "rows", "files_before", "files_after")
 
 
 def bars_upsert_corrections(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -220,13 +254,8 @@ def response_tables_sorted(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def bars_write_partitioned(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Bronze bars written partitioned by UTC day and read back."""
-    folder = run_folder(spark, "bars_partitioned")
-    bronze = bars_bronze_load(spark, landing_dir).withColumn("day", utc_day("date"))
-    path = f"{folder}/bronze/bars_by_day"
-    write_table(bronze, path, partition_by=["day"])
-    schema = StructType([*BRONZE_SCHEMA.fields, StructField("day", DateType(), True)])
-    return spark.read.schema(schema).parquet(path)
+    """Bronze bars written in one part per UTC day and read back with their day."""
+    return fetched_tables(spark, landing_dir, "bars_partitioned", promote=False)[1].bronze.withColumn("day", utc_day("date"))
 
 
 def bars_gap_report(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -727,3 +756,52 @@ SELECT request_id, date, any_value(symbol) AS symbol, any_value(timeframe) AS ti
                        coalesce(CAST(volume AS VARCHAR), '~'))) = 1 AS identical
 FROM price_bars WHERE date IS NOT NULL GROUP BY request_id, date HAVING count(*) > 1
 """
+
+# Repair from the landed responses: each key's row from its last response, where stored bars lack it or differ.
+BARS_LANDED_REPAIR_SQL = f"""
+WITH stored AS ({BARS_BRONZE_SQL}), incoming AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY symbol, timeframe, ts
+        ORDER BY received_at DESC, response_id DESC, open DESC NULLS LAST, low DESC NULLS LAST, high DESC NULLS LAST,
+                 close DESC NULLS LAST, volume DESC NULLS LAST) AS pick
+    FROM ({LANDED_TIMED_SQL}) WHERE ts IS NOT NULL AND symbol IS NOT NULL AND timeframe IS NOT NULL
+)
+SELECT i.symbol, i.timeframe, i.ts AS date, CASE WHEN s.date IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+       i.open, i.low, i.high, i.close, i.volume, s.close AS old_close
+FROM incoming i LEFT JOIN stored s ON s.symbol = i.symbol AND s.timeframe = i.timeframe AND s.date = i.ts
+WHERE i.pick = 1 AND (s.date IS NULL OR i.open IS DISTINCT FROM s.open OR i.low IS DISTINCT FROM s.low
+                      OR i.high IS DISTINCT FROM s.high OR i.close IS DISTINCT FROM s.close OR i.volume IS DISTINCT FROM s.volume)
+"""
+
+# One landed run: what came per series, what it added, its cursor and the day the next request starts from.
+BARS_RUN_SUMMARY_SQL = f"""
+WITH cursors AS ({BARS_CURSOR_ADVANCE_SQL}), added AS ({BARS_LANDED_INGEST_SQL}),
+answers AS (
+    SELECT symbol, timeframe, count(*) AS responses, count(reason) AS rejected FROM ({RESPONSE_REASON_SQL})
+    WHERE starts_with(endpoint, 'historical-chart/') AND symbol IS NOT NULL AND timeframe IS NOT NULL GROUP BY symbol, timeframe
+), records AS (
+    SELECT symbol, timeframe, count(*) AS records, count(*) FILTER (ts IS NULL) AS untimed FROM ({LANDED_TIMED_SQL}) GROUP BY symbol, timeframe
+), extraction_log AS (
+    SELECT fecha_extraccion, proceso, symbol, timeframe FROM main.extraction_log
+    UNION ALL SELECT fecha_extraccion, proceso, symbol, timeframe FROM cursors
+), windows AS ({REQUEST_WINDOW_PLAN_SQL})
+SELECT a.symbol, a.timeframe, a.responses, a.rejected, coalesce(r.records, 0) AS records, coalesce(r.untimed, 0) AS untimed,
+       coalesce(n.added, 0) AS added, c.fecha_extraccion AS cursor, w.from_day AS next_from_day
+FROM answers a LEFT JOIN records r USING (symbol, timeframe)
+LEFT JOIN (SELECT symbol, timeframe, count(*) AS added FROM added GROUP BY symbol, timeframe) n USING (symbol, timeframe)
+LEFT JOIN cursors c USING (symbol, timeframe) LEFT JOIN windows w USING (symbol, timeframe)
+"""
+
+# Monthly runs: batches by the month they arrived in, and what each month's batches add.
+BARS_LOAD_BY_MONTH_SQL = f"""
+WITH timed AS ({TIMED_BARS_SQL}), arrivals AS (
+    SELECT request_id, CAST(date_trunc('month', timezone('UTC', min(fetched_at))) AS DATE) AS month, count(*) AS received FROM timed GROUP BY request_id
+), added AS (
+    SELECT month, count(*) AS added, count(DISTINCT (symbol, timeframe)) AS series,
+           count(DISTINCT (symbol, timeframe, CAST(timezone('UTC', ts) AS DATE))) AS gold_days
+    FROM ({BARS_ACCEPTED_SQL}) JOIN arrivals USING (request_id) GROUP BY month
+), months AS (SELECT month, count(*) AS batches, CAST(sum(received) AS BIGINT) AS received FROM arrivals GROUP BY month)
+SELECT month, batches, received, coalesce(added, 0) AS added, coalesce(series, 0) AS series, coalesce(gold_days, 0) AS gold_days,
+       CAST(sum(coalesce(added, 0)) OVER (ORDER BY month) AS BIGINT) AS stored
+FROM months LEFT JOIN added USING (month)
+"""

@@ -1,56 +1,61 @@
-"""Gold layer of the price bars: daily bars of every series, and how each series performed over them."""
+"""Gold jobs over a landing folder: daily bars, their refresh after repairs, and what they say about each series."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from tidemark.functions.times import utc_day
-from tidemark.plans.bars import bars_silver_load
+from pyspark.sql import DataFrame, SparkSession
+
+from tidemark.operators.gold import daily_bars, performance
+from tidemark.plans.bar_runs import GOLD_SCHEMA, refresh_gold, repair_bars
+from tidemark.plans.bars import (
+    BARS_BRONZE_SQL,
+    BARS_LANDED_REPAIR_SQL,
+    LANDED_ORDER,
+    bars_silver_load,
+    fetched_tables,
+    landed_timed,
+)
 from tidemark.plans.workspace import run_folder
-from tidemark.sources.landing import SERIES_KEYS
 from tidemark.sources.tables import write_table
 
 
-def present(column: str) -> Column:
-    """The value, with NaN as null."""
-    return F.when(~F.isnan(column), F.col(column))
-
-
-def daily_bars(silver: DataFrame) -> DataFrame:
-    """One row per series and UTC day; missing values are skipped, and a column without any is null."""
-    return silver.groupBy(*SERIES_KEYS, utc_day("date").alias("day")).agg(
-        F.min_by("open", F.when(present("open").isNotNull(), F.col("date"))).alias("open"),
-        F.max(present("high")).alias("high"),
-        F.min(present("low")).alias("low"),
-        F.max_by("close", F.when(present("close").isNotNull(), F.col("date"))).alias("close"),
-        F.sum(present("volume")).alias("volume"),
-    )
-
-
-def performance(gold: DataFrame) -> DataFrame:
-    """Total return, volatility of daily returns and worst fall of each series over its days with a close above 0."""
-    by_day = Window.partitionBy(*SERIES_KEYS).orderBy("day")
-    days = gold.where("close > 0").select(
-        *SERIES_KEYS, "day", "close",
-        (F.col("close") / F.lag("close").over(by_day) - 1).alias("move"),
-        (1 - F.col("close") / F.max("close").over(by_day)).alias("fall"),
-    )
-    return days.groupBy(*SERIES_KEYS).agg(
-        F.count(F.lit(1)).alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),
-        (F.max_by("close", "day") / F.min_by("close", "day") - 1).alias("total_return"),
-        F.when(F.count("move") > 1, F.stddev_samp("move")).alias("volatility"),
-        F.max("fall").alias("max_drawdown"),
-    )
-
-
 def bars_silver_gold_rollup(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Load the silver bars, write their daily bars as the gold table and return it."""
     path = f"{run_folder(spark, 'bars_gold')}/gold/bars"
-    gold = daily_bars(bars_silver_load(spark, landing_dir))
-    write_table(gold, path)
-    return spark.read.schema(gold.schema).parquet(path)
+    write_table(daily_bars(bars_silver_load(spark, landing_dir)), path)
+    return spark.read.schema(GOLD_SCHEMA).parquet(path)
 
 
 def bars_gold_performance(spark: SparkSession, landing_dir: str) -> DataFrame:
     return performance(bars_silver_gold_rollup(spark, landing_dir))
+
+
+def bars_gold_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Repair the stored bars from the landed responses and rebuild the series' days that this changes in gold."""
+    tables, _ = fetched_tables(spark, landing_dir, "bars_gold_refresh", gold=True)
+    run = tables.begin("repair")
+    refreshed = refresh_gold(run, repair_bars(run, landed_timed(spark, landing_dir), "response_id", LANDED_ORDER))
+    run.publish()
+    return refreshed
+
+
+# Reference SQL (DuckDB dialect, UTC session): daily bars of a table `bars`, and those that a repair touches.
+DAILY_BARS_SQL = """
+SELECT symbol, timeframe, CAST(timezone('UTC', date) AS DATE) AS day,
+       arg_min(open, date) FILTER (NOT isnan(open)) AS open, max(high) FILTER (NOT isnan(high)) AS high,
+       min(low) FILTER (NOT isnan(low)) AS low, arg_max(close, date) FILTER (NOT isnan(close)) AS close,
+       sum(volume) FILTER (NOT isnan(volume)) AS volume
+FROM bars GROUP BY symbol, timeframe, day
+"""
+
+BARS_GOLD_ROLLUP_SQL = f"WITH bars AS ({BARS_BRONZE_SQL}) {DAILY_BARS_SQL}"
+
+BARS_GOLD_REFRESH_SQL = f"""
+WITH changes AS ({BARS_LANDED_REPAIR_SQL}), before AS ({BARS_BRONZE_SQL}), bars AS (
+    SELECT symbol, timeframe, date, open, low, high, close, volume FROM changes
+    UNION ALL SELECT * FROM before b WHERE NOT EXISTS (
+        SELECT 1 FROM changes c WHERE c.symbol = b.symbol AND c.timeframe = b.timeframe AND c.date = b.date)
+), touched AS (SELECT DISTINCT symbol, timeframe, CAST(timezone('UTC', date) AS DATE) AS day FROM changes)
+SELECT d.*, NOT EXISTS (
+    SELECT 1 FROM before b WHERE b.symbol = d.symbol AND b.timeframe = d.timeframe AND CAST(timezone('UTC', b.date) AS DATE) = d.day) AS is_new
+FROM ({DAILY_BARS_SQL}) d JOIN touched USING (symbol, timeframe, day)
+"""

@@ -7,12 +7,18 @@ tables into a run folder (see `workspace`) and return what they read back.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.operators import listing as ops
+from tidemark.operators.merge import upsert
 from tidemark.plans.workspace import run_folder, utc_session
 from tidemark.sources.landing import ETF_LISTING, LISTING_COLUMNS, read_landing
+from tidemark.sources.published import Run, Tables, labels, part_label
 from tidemark.sources.responses import LISTING_ENDPOINT, LISTING_PAYLOAD_RECORDS_SQL, listing_records, rejects
 from tidemark.sources.tables import read_or_empty, table_exists, write_snapshot, write_table
 
@@ -50,7 +56,6 @@ def promote_listing(spark: SparkSession, bronze: DataFrame, target_path: str, ou
     """Fill, number and upsert the bronze listing into silver (created on first load)."""
     rows = ops.silver_from_bronze(bronze, f"{output_path}.ranges")
     if table_exists(spark, target_path):
-        from tidemark.operators.merge import upsert
         rows = upsert(spark.read.parquet(target_path), rows, [ops.KEY])
     write_snapshot(rows, output_path, read_paths=[target_path])
     return spark.read.parquet(output_path)
@@ -139,6 +144,11 @@ def listing_payload_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     return records.drop("received_at")
 
 
+def landed_snapshot(responses: DataFrame) -> DataFrame:
+    """Records of all usable etf/list responses, as one snapshot."""
+    return listing_records(responses).select(F.lit(1).cast("long").cast("timestamp").alias("fetched_at"), *LISTING_COLUMNS)
+
+
 def listing_landed_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Next full-load run from landed listing responses, applied to the bronze listing.
 
@@ -148,10 +158,40 @@ def listing_landed_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
     bronze_listing(spark, _listing(spark, landing_dir), folder)
     responses = read_landing(spark, landing_dir, "api_responses").where(F.col("endpoint") == LISTING_ENDPOINT)
     write_table(rejects(responses), f"{folder}/quarantine/responses")
-    records = listing_records(responses)
-    snapshot = records.select(F.lit(1).cast("long").alias("fetched_at_rank"), *LISTING_COLUMNS)
-    snapshot = snapshot.withColumn("fetched_at", F.col("fetched_at_rank").cast("timestamp")).drop("fetched_at_rank")
-    return upsert_listing(spark, snapshot, f"{folder}/bronze/etf_list/v1", f"{folder}/bronze/etf_list/v2")
+    return upsert_listing(spark, landed_snapshot(responses), f"{folder}/bronze/etf_list/v1", f"{folder}/bronze/etf_list/v2")
+
+
+BRONZE, SILVER = "bronze/etf_list", "silver/etf_list"
+SILVER_SCHEMA = StructType([*BRONZE_SCHEMA.fields, StructField("ID", LongType(), True), StructField("rank", LongType(), True)])
+
+
+def refresh_listing(run: Run, snapshots: DataFrame, partition_by: Sequence[str] = ("exchangeShortName",)) -> None:
+    """Upsert snapshots into the stored bronze listing and carry the result through to silver.
+
+    In silver only the parts that hold a changed row, before or after, are rewritten; an instrument that changed
+    its exchange leaves its old part.
+    """
+    bronze = run.replace(BRONZE, ops.bronze_from_snapshots(snapshots, run.read(BRONZE, BRONZE_SCHEMA)))
+    by = {c: F.col(c) for c in partition_by}
+    old = run.read(SILVER, SILVER_SCHEMA)
+    numbered = ops.silver_from_bronze(bronze, f"{run.folder}/ranges/{run.name}-{uuid.uuid4().hex[:8]}")
+    merged = run.append("silver/etf_list_merged", upsert(old, numbered.select(*SILVER_SCHEMA.fieldNames()), [ops.KEY]))
+    both = merged.select(ops.KEY, F.struct("*").alias("new")).join(old.select(ops.KEY, F.struct("*").alias("old")), ops.KEY, "left")
+    changed = both.where(~F.col("new").eqNullSafe(F.col("old")))
+    parts = labels(changed.select("new.*"), by) | labels(changed.where("old is not null").select("old.*"), by)
+    if parts:
+        run.replace(SILVER, merged.where(part_label(by).isin(sorted(parts))) if by else merged, by, parts)
+
+
+def listing_silver_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stored silver listing, split by exchange, after the landed snapshot."""
+    tables = Tables(spark, run_folder(spark, "listing_silver_refresh"))
+    responses = read_landing(spark, landing_dir, "api_responses")
+    for name, snapshots in (("fetched", _listing(spark, landing_dir)), ("landed", landed_snapshot(responses))):
+        run = tables.begin(name)
+        refresh_listing(run, snapshots)
+        run.publish()
+    return tables.read(SILVER, SILVER_SCHEMA)
 
 
 # Reference SQL (DuckDB dialect, UTC session) stating what the full loads return.
@@ -359,6 +399,9 @@ UNION ALL
 SELECT * FROM bronze b WHERE NOT EXISTS (SELECT 1 FROM snapshot s WHERE s.symbol = b.symbol)
 """
 
+# Silver after the landed snapshot: the silver rules over bronze as that snapshot leaves it.
+LISTING_SILVER_REFRESH_SQL = LISTING_SILVER_SQL.replace(LISTING_BRONZE_SQL, LISTING_LANDED_INGEST_SQL)
+
 # Exact distinct symbols per exchange; the estimate must lie within 5% of them.
 DISTINCT_SYMBOLS_SQL = """
 SELECT exchangeShortName, CAST(count(DISTINCT symbol) AS DOUBLE) AS approx_symbols, count(*) AS rows
