@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import near_duplicates
-from tidemark.llm.near_duplicates import marked, near_duplicate_groups
+from tidemark.llm.near_duplicates import marked, near_duplicate_groups, pairs_apart
 
 
 def shingles(text: str | None) -> set[tuple[str, ...]]:
@@ -56,9 +56,7 @@ def test_groups_equal_brute_force(spark, rows):
     assert found == brute_force(rows)
 
 
-@pytest.mark.parametrize("few_pairs", [near_duplicates.FEW_PAIRS, 0])
-def test_large_group_without_its_original(spark, monkeypatch, few_pairs):
-    monkeypatch.setattr(near_duplicates, "FEW_PAIRS", few_pairs)
+def test_large_group_without_its_original(spark):
     draw = random.Random(11)
     vocabulary = [f"word{i}" for i in range(5_000)]
     origin, rows = draw.choices(vocabulary, k=300), []
@@ -71,6 +69,33 @@ def test_large_group_without_its_original(spark, monkeypatch, few_pairs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows)
 
 
+def test_common_passage_forms_few_pairs(spark):
+    """2,000 short documents share most of their words without being near-duplicates, some others are."""
+    draw = random.Random(17)
+    vocabulary = [f"word{i}" for i in range(20_000)]
+    passage = draw.choices(vocabulary, k=70)
+    rows = [(doc, " ".join(passage + draw.choices(vocabulary, k=30))) for doc in range(2_000)]
+    rows += [(2_000 + doc, f"{rows[doc][1]} one more") for doc in range(0, 60, 3)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(documents).collect()}
+    assert found == {doc: doc - 2_000 if doc >= 2_000 else doc for doc, _ in rows}
+    sets = documents.mapInArrow(near_duplicates._full_sets, "doc_id long, shingles array<long>")
+    assert pairs_apart(sets.withColumn("component", F.col("doc_id"))).count() < 100
+
+
+def test_pairs_apart_hold_every_similar_pair(spark):
+    draw, rows = random.Random(23), []
+    for doc in range(300):
+        base = random.Random(doc % 7).choices(range(1_000), k=60 + doc % 7)
+        kept = base[: draw.randrange(40, len(base) + 1)]
+        rows.append((doc, doc, sorted(set(kept + draw.choices(range(1_000, 9_000), k=draw.randrange(15))))))
+    sets = spark.createDataFrame(rows, "doc_id long, component long, shingles array<long>")
+    found = {tuple(r) for r in pairs_apart(sets).collect()}
+    similar = {(a, b) for (a, _, x), (b, _, y) in combinations(rows, 2)
+               if 100 * len(set(x) & set(y)) >= 75 * len(set(x) | set(y))}
+    assert similar and similar <= found
+
+
 def test_kept_marks_one_document_of_each_group(spark, rows):
     groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
     assert groups.where("kept <> (doc_id = component_id)").count() == 0

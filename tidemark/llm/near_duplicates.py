@@ -11,8 +11,9 @@ collapse to their smallest document first, so exact copies never meet each other
 3. The sketch of a pair's union estimates its similarity; pairs far below the threshold leave.
 4. What remains is compared on full sets, and links join into components.
 5. A long list whose documents are in several components may still hide links between them. Its
-   documents meet in small random blocks, which joins large groups after few comparisons; then each
-   document outside the list's largest component meets all documents of other components.
+   documents meet in small random blocks, which joins groups without a centre after few comparisons.
+   What is still apart is searched by full sets: two similar sets share one of each other's rarest
+   shingles, at places in their order by rarity that leave enough shingles behind them to share.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -33,8 +34,7 @@ SKETCH = 48
 SHARED = 18
 SHORT_LIST = 24
 BLOCK = 16
-WIDE_BLOCK = 256
-FEW_PAIRS = 2_000_000
+SIZES_PER_DOUBLING = 16
 CELLS = 1 << 20
 PLACES = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -139,25 +139,50 @@ def unsettled(lists: DataFrame, components: DataFrame) -> DataFrame:
     return owned.join(largest, "value").withColumn("apart", F.col("component") != F.col("main")).drop("main")
 
 
-def pairs_apart(lists: DataFrame, turn: int | None = None) -> DataFrame:
-    """Distinct pairs (a < b) of documents of different components that share a list.
-
-    With a `turn`, only documents that it deals to the same block of about `BLOCK`; without, all.
-    The blocks also spread a long list over many tasks.
-    """
-    size = BLOCK if turn is not None else WIDE_BLOCK
-    blocks = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.lit(1.0), F.col("members") / size)))).cast("long")
-    block = F.pmod(F.xxhash64("doc_id", F.lit(turn or 0)), blocks)
-    right = lists.select("value", block.alias("block"), F.col("doc_id").alias("other"), F.col("n_shingles").alias("size"),
+def pairs_in_blocks(lists: DataFrame, turn: int) -> DataFrame:
+    """Distinct pairs (a < b) of documents of different components that a `turn` deals to the same small block of a list."""
+    blocks = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.lit(1.0), F.col("members") / BLOCK)))).cast("long")
+    dealt = lists.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(turn)), blocks))
+    right = dealt.select("value", "block", F.col("doc_id").alias("other"), F.col("n_shingles").alias("size"),
                          F.col("component").alias("beside"))
-    left = lists.where("apart").withColumn("block", block if turn is not None else F.explode(F.sequence(F.lit(0), blocks - 1)))
     return (
-        left.join(right, ["value", "block"])
+        dealt.where("apart").join(right, ["value", "block"])
         .where("component <> beside and 100 * least(n_shingles, size) >= 75 * greatest(n_shingles, size)")
         .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
     )
 
 
+def pairs_apart(sets: DataFrame) -> DataFrame:
+    """Distinct pairs (a < b) of documents of different components that may be similar, by their full sets.
+
+    `sets` has `doc_id`, `component` and `shingles`. Sets of n and m shingles with similarity 0.75 share at least
+    3/7 (n + m). Take every set's shingles in one order, the rarest first. Those before the first common one, at
+    places i and j, aren't shared, so min(n - i, m - j) + 1 must reach that number. This leaves few entries for a
+    set whose own shingles are many, however long the lists of its others are. `fits` is the largest partner that
+    an entry allows; entries meet by the smaller set's size, so that those that can't fit don't meet at all.
+    """
+    def step(size: Column) -> Column:
+        return F.floor(F.log2(size) * SIZES_PER_DOUBLING)
+
+    shingles = sets.select("doc_id", "component", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("value"))
+    held = shingles.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
+    order = Window.partitionBy("doc_id").orderBy("holders", "value")
+    entries = stored(
+        shingles.join(held, "value", "left").withColumn("holders", F.coalesce("holders", F.lit(1)))
+        .withColumn("place", F.row_number().over(order))
+        .withColumn("fits", F.floor((7 * (F.col("n") - F.col("place") + 1)) / 3) - F.col("n"))
+        .where("holders > 1 and 4 * fits >= 3 * n").select("value", "doc_id", "component", "n", "fits"), "rare-shingles")
+    smaller = entries.where("fits >= n").withColumn("step", step(F.col("n")))
+    larger = entries.select(
+        "value", F.col("doc_id").alias("other"), F.col("component").alias("beside"), F.col("n").alias("size"), F.col("fits").alias("room"),
+        F.explode(F.sequence(step(F.ceil(F.col("n") * 0.75)), step(F.least("n", "fits")))).alias("step"))
+    return (
+        smaller.join(larger, ["value", "step"])
+        .where("component <> beside and n <= size and size <= fits and n <= room")
+        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    )
+
+
 def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep pairs whose union sketch doesn't rule the similarity out (five standard errors below it)."""
     for batch in batches:
@@ -169,21 +194,6 @@ def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sides = []
-        for name in ("left", "right"):
-            column = batch.column(name)
-            offsets = column.offsets.to_numpy()
-            values = column.values.to_numpy()
-            sides.append([values[i:j] for i, j in zip(offsets[:-1], offsets[1:])])
-        keep = []
-        for left, right in zip(*sides):
-            both = len(np.intersect1d(left, right, assume_unique=True))
-            keep.append(100 * both >= 75 * (len(left) + len(right) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
 def _with_sides(pairs: DataFrame, sides: DataFrame, column: str) -> DataFrame:
     left = sides.select(F.col("doc_id").alias("a"), F.col(column).alias("left"))
     right = sides.select(F.col("doc_id").alias("b"), F.col(column).alias("right"))
@@ -205,14 +215,23 @@ def marked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
+def full_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the wanted documents, and few others."""
+    return stored(marked(texts, wanted).mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "shingle-sets")
+
+
+def confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """Those of `pairs` whose full sets have Jaccard similarity 0.75 or more."""
+    both = F.size(F.array_intersect("left", "right"))
+    return _with_sides(pairs, full, "shingles").where(
+        100 * both >= 75 * (F.size("left") + F.size("right") - both)).select("a", "b")
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """Those of `pairs` with Jaccard similarity 0.75 or more."""
     likely = stored(_with_sides(pairs, sketches.select("doc_id", "sketch"), "sketch")
                     .mapInArrow(_estimated, "a long, b long"), "likely-pairs")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = stored(marked(texts, wanted)
-                  .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "shingle-sets")
-    return _with_sides(likely, full, "shingles").mapInArrow(_similar, "a long, b long")
+    return confirmed(likely, full_sets(texts, likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
 
 
 def linked_documents(texts: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -222,15 +241,18 @@ def linked_documents(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     lists, turn, before = stored(long_lists(entries), "long-lists"), 0, float("inf")
     while True:
         open_lists = stored(unsettled(lists, components), "open-lists")
-        left = open_lists.where("apart").agg(F.sum("members")).first()[0] or 0
+        left = open_lists.where("apart").count()
         if not left:
             return components
-        last = left <= FEW_PAIRS or left > before / 2
-        links = similar_pairs(pairs_apart(open_lists, None if last else turn), texts, sketches)
+        if left > before / 2:
+            break
+        links = similar_pairs(pairs_in_blocks(open_lists, turn), texts, sketches)
         components = connected_components(links.union(components.select("node", "component")))
-        if last:
-            return components
         turn, before = turn + 1, left
+    documents = open_lists.select("doc_id", "component").distinct()
+    full = full_sets(texts, documents)
+    links = confirmed(pairs_apart(full.join(documents, "doc_id")), full)
+    return connected_components(links.union(components.select("node", "component")))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
