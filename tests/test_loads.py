@@ -81,6 +81,7 @@ CASES = [
     (bars.bars_duplicate_records, bars.BARS_DUPLICATE_RECORDS_SQL),
     (bars.bars_landed_repair, bars.BARS_LANDED_REPAIR_SQL),
     (bars.bars_run_summary, bars.BARS_RUN_SUMMARY_SQL),
+    (bars.bars_gap_refetch, bars.BARS_GAP_REFETCH_SQL),
     (bars.bars_load_by_month, bars.BARS_LOAD_BY_MONTH_SQL),
     (gold.bars_silver_gold_rollup, gold.BARS_GOLD_ROLLUP_SQL),
     (gold.bars_gold_refresh, gold.BARS_GOLD_REFRESH_SQL),

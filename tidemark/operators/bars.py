@@ -300,6 +300,23 @@ def gap_report(bronze: DataFrame) -> DataFrame:
     return missing_slots.select(*SERIES_KEYS, F.timestamp_micros("slot").alias("missing"))
 
 
+def refetch_requests(gaps: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Requests that fetch the missing bars of enabled series again: one per unbroken run of days with gaps.
+
+    Days are those of the series' source zone, in which the source dates its bars.
+    """
+    enabled = tracked.where("enabled").select(*SERIES_KEYS).distinct()
+    zoned = gaps.join(enabled, SERIES_KEYS).join(series_zones(tracked), SERIES_KEYS)
+    day = F.to_date(F.convert_timezone(F.lit("UTC"), F.col("source_tz"), instant_to_utc_wall("missing")))
+    days = zoned.groupBy(*SERIES_KEYS, day.alias("day")).agg(F.count(F.lit(1)).alias("missing"))
+    # Consecutive days less their position give the same date.
+    position = F.row_number().over(Window.partitionBy(*SERIES_KEYS).orderBy("day"))
+    runs = days.withColumn("_run", F.date_sub("day", position)).groupBy(*SERIES_KEYS, "_run").agg(
+        F.min("day").alias("from_day"), F.max("day").alias("to_day"), F.sum("missing").alias("missing"))
+    endpoint = F.concat(F.lit("historical-chart/"), "timeframe", F.lit("/"), "symbol")
+    return runs.select(*SERIES_KEYS, endpoint.alias("endpoint"), "from_day", "to_day", "missing")
+
+
 def off_grid_rows(bronze: DataFrame) -> DataFrame:
     off = grid_offset_micros("date", "timeframe")
     return bronze.where(off != 0).select(

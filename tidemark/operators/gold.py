@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,3 +40,31 @@ def performance(gold: DataFrame) -> DataFrame:
         F.when(F.count("move") > 1, F.stddev_samp("move")).alias("volatility"),
         F.max("fall").alias("max_drawdown"),
     )
+
+
+def indicators(gold: DataFrame) -> DataFrame:
+    """Moving averages over 20 days and relative strength over 14 changes, for every series and day with a close above 0.
+
+    Smoothing goes from day to day, so a series' days, one row each, pass through one task.
+    """
+    days = gold.where("close > 0").select(*SERIES_KEYS, "day", "close")
+
+    def smooth(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("day", ignore_index=True)
+        close, moves = rows["close"], rows["close"].diff()
+        rows["sma_20"] = close.rolling(20).mean()
+        rows["ema_20"] = close.ewm(alpha=2 / 21, adjust=False).mean()
+        gain, loss = (smoothed(part.clip(lower=0)) for part in (moves, -moves))
+        rows["rsi_14"] = (100 * gain / (gain + loss)).where(gain + loss > 0)
+        return rows
+
+    def smoothed(moves: pd.Series) -> pd.Series:
+        start = moves.copy()
+        start.iloc[:14] = None
+        if len(moves) > 14:
+            start.iloc[14] = moves.iloc[1:15].mean()
+        return start.ewm(alpha=1 / 14, adjust=False).mean()
+
+    found = days.groupBy(*SERIES_KEYS).applyInPandas(
+        smooth, "symbol string, timeframe string, day date, close double, sma_20 double, ema_20 double, rsi_14 double")
+    return found.select(*SERIES_KEYS, "day", "close", *[F.nanvl(c, F.lit(None)).alias(c) for c in ("sma_20", "ema_20", "rsi_14")])

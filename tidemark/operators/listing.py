@@ -228,6 +228,22 @@ def price_moves(listing: DataFrame) -> DataFrame:
                          F.when(F.col("old_price") != 0, change / F.col("old_price")).alias("relative_change"))
 
 
+def price_index(listing: DataFrame) -> DataFrame:
+    """Price index of every exchange over the snapshots, 100 before its first move.
+
+    Each snapshot moves an exchange's level by the geometric mean of its instruments' relative prices; an
+    instrument counts once it is priced above 0 in two consecutive snapshots. A null exchange is a group of its own.
+    """
+    moves = price_moves(listing).where("old_price > 0 and new_price > 0")
+    places = reduce_snapshot_rows(listing).select("fetched_at", KEY, "exchangeShortName")
+    steps = moves.join(places, ["fetched_at", KEY]).groupBy("exchangeShortName", "fetched_at").agg(
+        F.count(F.lit(1)).alias("instruments"), F.count_if(F.col("change") > 0).alias("risen"),
+        F.count_if(F.col("change") < 0).alias("fallen"), F.avg(F.log(F.col("new_price") / F.col("old_price"))).alias("_log"))
+    level = F.exp(F.sum("_log").over(Window.partitionBy("exchangeShortName").orderBy("fetched_at"))) * 100
+    return steps.select("exchangeShortName", "fetched_at", "instruments", "risen", "fallen",
+                        F.exp("_log").alias("relative"), level.alias("index_level"))
+
+
 def history_intervals(listing: DataFrame) -> DataFrame:
     """Validity intervals of each symbol's values across snapshots (a type-2 history)."""
     snaps = snapshot_index(listing)

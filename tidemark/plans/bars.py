@@ -262,6 +262,11 @@ def bars_gap_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     return ops.gap_report(bars_bronze_load(spark, landing_dir))
 
 
+def bars_gap_refetch(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Requests that would fetch the bars missing inside the stored series again."""
+    return ops.refetch_requests(bars_gap_report(spark, landing_dir), read_landing(spark, landing_dir, "tracked_series"))
+
+
 def bars_off_grid_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     return ops.off_grid_rows(bars_bronze_load(spark, landing_dir))
 
@@ -805,3 +810,18 @@ SELECT month, batches, received, coalesce(added, 0) AS added, coalesce(series, 0
        CAST(sum(coalesce(added, 0)) OVER (ORDER BY month) AS BIGINT) AS stored
 FROM months LEFT JOIN added USING (month)
 """
+
+# Requests for the gaps: unbroken runs of days, in the series' zone, that hold a missing slot.
+BARS_GAP_REFETCH_SQL = f"""
+WITH zones AS (
+    SELECT symbol, timeframe, arg_min(source_tz, series_id) AS tz FROM tracked_series GROUP BY symbol, timeframe HAVING bool_or(enabled)
+), days AS (
+    SELECT symbol, timeframe, CAST(timezone(tz, missing) AS DATE) AS day, count(*) AS missing
+    FROM ({BARS_GAP_REPORT_SQL}) JOIN zones USING (symbol, timeframe) GROUP BY symbol, timeframe, day
+), runs AS (
+    SELECT *, day - CAST(row_number() OVER (PARTITION BY symbol, timeframe ORDER BY day) AS INTEGER) AS run FROM days
+)
+SELECT symbol, timeframe, 'historical-chart/' || timeframe || '/' || symbol AS endpoint, min(day) AS from_day, max(day) AS to_day,
+       CAST(sum(missing) AS BIGINT) AS missing
+FROM runs GROUP BY symbol, timeframe, run
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators.gold import daily_bars, performance
+from tidemark.operators.gold import daily_bars, indicators, performance
 from tidemark.plans.bar_runs import GOLD_SCHEMA, refresh_gold, repair_bars
 from tidemark.plans.bars import (
     BARS_BRONZE_SQL,
@@ -29,6 +29,10 @@ def bars_gold_performance(spark: SparkSession, landing_dir: str) -> DataFrame:
     return performance(bars_silver_gold_rollup(spark, landing_dir))
 
 
+def bars_gold_indicators(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return indicators(bars_silver_gold_rollup(spark, landing_dir))
+
+
 def bars_gold_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Repair the stored bars from the landed responses and rebuild the series' days that this changes in gold."""
     tables, _ = fetched_tables(spark, landing_dir, "bars_gold_refresh", gold=True)

@@ -138,6 +138,14 @@ def listing_price_moves(spark: SparkSession, landing_dir: str) -> DataFrame:
     return ops.price_moves(_listing(spark, landing_dir))
 
 
+def listing_gold_index(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write the listing's gold table, a price index of every exchange, and return it."""
+    index = ops.price_index(_listing(spark, landing_dir))
+    path = f"{run_folder(spark, 'listing_gold')}/gold/etf_list"
+    write_table(index, path)
+    return spark.read.schema(index.schema).parquet(path)
+
+
 def listing_payload_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     utc_session(spark)
     records = listing_records(read_landing(spark, landing_dir, "api_responses"))

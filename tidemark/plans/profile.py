@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import profile as ops
 from tidemark.plans.workspace import utc_session
 from tidemark.sources.landing import BAR_VALUES, LANDING_TABLES, read_landing
+from tidemark.sources.responses import field_drift
 
 _BAR_TEXT = ["request_id", "symbol", "timeframe", "date"]
 _BAR_ALL = ["request_id", "symbol", "timeframe", "date", *BAR_VALUES, "fetched_at"]
@@ -26,6 +27,11 @@ def _stats_sql(c: str) -> str:
 
 
 # DuckDB statements over the landing tables (as views of their names) that state each profile's result.
+def payload_field_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Fields in the landed payloads compared with those the loads expect."""
+    return field_drift(read_landing(spark, landing_dir, "api_responses"))
+
+
 BARS_NULL_PROFILE_SQL = "\nUNION ALL\n".join(_missing_sql(c) for c in _BAR_ALL)
 PROFILE_COLUMN_STATS_SQL = "\nUNION ALL\n".join(_stats_sql(c) for c in BAR_VALUES)
 ROW_COUNTS_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in LANDING_TABLES)
