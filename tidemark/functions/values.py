@@ -31,14 +31,6 @@ def fill_text(df: DataFrame, columns: Sequence[str], value: str = "Nan") -> Data
     return df.fillna(value, subset=list(columns))
 
 
-def same_values(left: str, right: str, columns: Sequence[str]) -> Column:
-    """Row equality of two aliased sides: null equals null, NaN equals NaN, -0.0 equals 0."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return cond
-
-
 def price_rank_key(price: str) -> Column:
     """Ordering key where null and NaN prices rank lowest and -0.0 ties with 0."""
     p = F.col(price)

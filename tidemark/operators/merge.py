@@ -144,24 +144,3 @@ def batch_marks(
             .drop("_stored")
         )
     return stats
-
-
-def accept_newer(
-    timed: DataFrame,
-    marks: DataFrame,
-    series: Sequence[str],
-    batch: str,
-    time_col: str,
-    values: Sequence[str],
-) -> DataFrame:
-    """Rows strictly newer than their batch's mark, one per (series, time).
-
-    Copies of a time inside a batch keep the greatest value tuple. No time
-    can repeat across batches, because every accepted time is past all
-    earlier batches' times.
-    """
-    newer = (
-        timed.join(marks.select(*series, batch, "mark"), [*series, batch])
-        .where(F.col(time_col).isNotNull() & (F.col("mark").isNull() | (F.col(time_col) > F.col("mark"))))
-    )
-    return latest_per_key(newer, [*series, time_col], [], [batch, *values])

@@ -2,8 +2,8 @@
 
 A job writes its bronze/silver tables and quarantines into a run folder
 inside the shared folder the cluster names in `spark.checkpoint.dir`. When
-the session names none (a local session), a fresh local folder is created
-and registered as the checkpoint directory.
+a local session names none, a fresh local folder is created and registered
+as the checkpoint directory; on a cluster it must be set.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ def shared_dir(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         current = jdir.get() if jdir.isDefined() else None
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="tidemark-")
         spark.sparkContext.setCheckpointDir(current)
         spark.conf.set("spark.checkpoint.dir", current)

@@ -109,11 +109,3 @@ BAR_COLUMNS = ["symbol", "timeframe", "date", *BAR_VALUES]
 def read_landing(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """Read one landing table (a Parquet dataset `<landing_dir>/<name>.parquet`) with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{landing_dir.rstrip('/')}/{name}.parquet")
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read the latest state of a stored table."""
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)

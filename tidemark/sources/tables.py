@@ -53,19 +53,6 @@ def write_table(
     writer.save(path)
 
 
-def append_rows(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-                fmt: str = "parquet", skip_empty: bool = True) -> bool:
-    """Append rows, creating the table on first load. An empty batch writes nothing.
-
-    Returns whether a write happened.
-    """
-    if skip_empty and df.isEmpty():
-        return False
-    mode = "append" if table_exists(spark, path) else "errorifexists"
-    write_table(df, path, mode=mode, partition_by=partition_by, fmt=fmt)
-    return True
-
-
 def write_snapshot(df: DataFrame, output_path: str, read_paths: Sequence[str], fmt: str = "parquet",
                    partition_by: Sequence[str] | None = None) -> None:
     """Write a merged table to `output_path`, refusing any path that the plan reads from."""
