@@ -71,8 +71,7 @@ def test_licence_statements(spark):
         (7, "This work is licensed under the GNU General Public License, version 2.\n" * 3),
     ]
     found = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    # Document 7 matches by each of its three lines and as a whole.
-    assert {r.doc_id: (r.licence, r.mentions) for r in found} == {1: ("MIT", 1), 2: ("Apache-2.0", 1), 7: ("GPL-2.0", 4)}
+    assert {r.doc_id: (r.licence, r.mentions) for r in found} == {1: ("MIT", 1), 2: ("Apache-2.0", 1), 7: ("GPL-2.0", 3)}
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
@@ -86,3 +85,9 @@ def test_licence_statements_inside_and_across_lines(spark):
     ]
     found = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.licence, r.mentions) for r in found} == {1: ("MIT", 1), 2: ("MIT", 1), 3: ("GPL-3.0", 1)}
+
+
+def test_every_licence_template_finds_its_own_licence(spark):
+    rows = [(i, f"Made-up heading {i}\n{textwrap.fill(' '.join(text.split()), 80)}\nvalue {i} follows here") for i, (_, text) in enumerate(TEMPLATES)]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence, r.mentions) for r in found) == [(i, name, 1) for i, (name, _) in enumerate(TEMPLATES)]

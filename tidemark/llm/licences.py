@@ -22,10 +22,13 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
+    ("MIT", "Available under the terms of the MIT license."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -46,6 +49,20 @@ TEMPLATES = [
      THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
      CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
      THE SOFTWARE."""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+     hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("BSD-2-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted
+     provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
+     notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
+     above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+     materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"."""),
+    ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted
+     provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
+     notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
+     above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+     materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its
+     contributors may be used to endorse or promote products derived from this software without specific prior written
+     permission. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"."""),
     ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
@@ -83,8 +100,10 @@ def find_licences(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
     """(doc_id, licence, similarity, mentions) of every document that states a licence.
 
     `similarity` is that of its closest passage and `mentions` counts the passages that match the
-    licence; of passages that overlap only the closest counts, ties going to the first name. A
-    document of several lines is also one passage as a whole. Null, empty and one-word texts match nothing.
+    licence. A document of several lines is also one passage as a whole. Of passages that overlap only
+    the one that explains most text counts, by bigrams shared less bigrams not shared, ties going to the
+    first name: a full text so goes before a sentence in it that other licences have too. Null, empty and
+    one-word texts match nothing.
     """
     spark, least = documents.sparkSession, similarity / (2 - similarity)
     known = (
@@ -127,16 +146,19 @@ def find_licences(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
             "words", F.greatest("start", F.lit(0)) + 1, F.col("end") - F.greatest("start", F.lit(0)) + 1).alias("passage"))
     )
     pairs = known.select("template", "licence", bigrams(F.col("words")).alias("stated"))
-    dice = F.transform(F.array(bigrams(F.col("passage"))), lambda p: 2 * F.size(F.array_intersect(p, "stated")) / (F.size(p) + F.size("stated")))[0]
+    compared = F.transform(F.array(bigrams(F.col("passage"))), lambda p: F.struct(
+        F.size(F.array_intersect(p, "stated")).alias("shared"), (F.size(p) + F.size("stated")).alias("sizes")))[0]
 
     def closest(w: Column) -> Column:
-        return ~F.exists("near", lambda v: (v < w) & ((v["start"] < 0) == (w["start"] < 0)) & (v["start"] <= w["end"]) & (w["start"] <= v["end"]))
+        return ~F.exists("near", lambda v: (v < w) & (v["start"] <= w["end"]) & (w["start"] <= v["end"]))
 
     return (
-        passages.join(F.broadcast(pairs), "template").withColumn("dice", dice).where(F.col("dice") >= similarity)
-        .groupBy("doc_id").agg(F.collect_set(F.struct((-F.col("dice")).alias("far"), "licence", "start", "end")).alias("near"))
+        passages.join(F.broadcast(pairs), "template").select("doc_id", "licence", "start", "end", F.inline(F.array(compared)))
+        .withColumn("dice", 2 * F.col("shared") / F.col("sizes")).where(F.col("dice") >= similarity)
+        .groupBy("doc_id").agg(F.collect_set(F.struct(
+            (F.col("sizes") - 3 * F.col("shared")).alias("unexplained"), "licence", "start", "end", "dice")).alias("near"))
         .select("doc_id", F.inline(F.filter("near", closest)))
-        .groupBy("doc_id", "licence").agg((-F.min("far")).alias("similarity"), F.count("*").alias("mentions"))
+        .groupBy("doc_id", "licence").agg(F.max("dice").alias("similarity"), F.count("*").alias("mentions"))
     )
 
 
