@@ -61,3 +61,16 @@ def test_chain_learns_from_every_document_of_a_rare_label(spark):
     drawn = toxicity.chain_sample(sample, {1: 200, 0: 8_000}).groupBy("toxic").count().collect()
     sizes = {r.toxic: r["count"] for r in drawn}
     assert sizes[1] == 200 and abs(sizes[0] - toxicity.CHAIN_SAMPLE_PER_LABEL) < 200
+
+
+def test_language_model_chances_add_up_and_follow_word_order(spark):
+    # All made-up words end alike, so they are one context; `zzze` stands for every word that training lacks.
+    words = ["the", "line", "there", "one", "zzze"]
+    trained = ["the line", "the line there", "one line the one", "there the line", "the one"] * 3
+    asked = ["", *words, *[f"line {word}" for word in words], "the. line", "line the."]
+    rows = [(i, text, False) for i, text in enumerate(trained)] + [(100 + i, text, True) for i, text in enumerate(asked)]
+    scores = {r.doc_id: r.score for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    chance = {text: 10 ** scores[100 + i] for i, text in enumerate(asked)}
+    ends = sum(chance[word] for word in words) / (1 - chance[""])
+    assert math.isclose(sum(chance[f"line {word}"] for word in words) / chance["line"] + ends, 1, rel_tol=1e-6)
+    assert not math.isclose(chance["the. line"], chance["line the."], rel_tol=1e-3)
