@@ -168,6 +168,19 @@ def test_monthly_loads_resume_and_compact(spark, sf_small, tmp_path):
     assert same(rows_before, run.read(runs.BRONZE, runs.BRONZE_SCHEMA)) and runs.compact_bars(run) == set()
 
 
+def test_monthly_loads_take_the_batches_once(spark, tmp_path):
+    """However many runs follow, the received records are computed once."""
+    taken = spark.sparkContext.accumulator(0)
+
+    def take(value):
+        taken.add(1)
+        return value
+
+    rows = timed(spark, [("A", 1, 1.0), ("A", 9, 2.0)], [("A", 10, 3.0)]).coalesce(1)
+    runs.load_months(Tables(spark, str(tmp_path)), rows.withColumn("close", F.udf(take, "double")("close")))
+    assert taken.value == 3
+
+
 def test_files_per_day_stay_few(spark, sf_small):
     tables, _ = bars.fetched_tables(spark, sf_small, "files_per_day")
     files = runs.part_files(tables.read(runs.BRONZE, runs.BRONZE_SCHEMA), {"day": utc_day("date")})
