@@ -109,3 +109,14 @@ def test_untimed_rows_never_load(spark):
     timed = _timed(spark, [[(None, 0), (4, 0)]])
     got = bar_ops.newer_only_load(timed).where(F.col("ts").isNull())
     assert got.count() == 0
+
+
+def test_newer_only_load_sorts_out_each_bar_in_one_shuffle(spark):
+    """Only marks are shuffled beside the bars: two shuffles for them, and one for each side of their join."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = bar_ops.newer_only_load(_timed(spark, [[(1, 1)], [(2, 1)]]))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") <= 4
