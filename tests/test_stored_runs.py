@@ -132,6 +132,15 @@ def test_repair_rewrites_only_touched_days(spark, tmp_path):
     assert runs.repair_bars(run, fixes).isEmpty() and run.parts[runs.BRONZE] == stored
 
 
+def test_repair_merges_only_bars_near_changes(spark, tmp_path, monkeypatch):
+    run = Tables(spark, str(tmp_path)).begin("load")
+    runs.load_newer(run, timed(spark, [("A", h, 1.0) for h in (1, 5, 9)] + [("B", h, 0.0) for h in range(12)]))
+    merged, upsert = [], runs.upsert
+    monkeypatch.setattr(runs, "upsert", lambda target, *rest: merged.append(closes(target)) or upsert(target, *rest))
+    runs.repair_bars(run, timed(spark, [("A", 5, 2.0)]))
+    assert merged == [{("A", 5): 1.0}]
+
+
 def test_gap_fill_updates_nothing(spark, tmp_path):
     tables = Tables(spark, str(tmp_path))
     run = tables.begin("load")
