@@ -106,6 +106,15 @@ def test_later_loads_do_not_read_stored_bars(spark, tmp_path):
     assert later.count() == 1 and all("/marks/" in f for f in later.inputFiles())
 
 
+def test_load_numbers_bars_where_it_accepts_them(spark, tmp_path, monkeypatch):
+    written, write = {}, Run._write
+    monkeypatch.setattr(Run, "_write", lambda run, table, rows, *rest: written.update({table: rows}) or write(run, table, rows, *rest))
+    run = Tables(spark, str(tmp_path)).begin("one")
+    runs.load_newer(run, timed(spark, [("A", 1, 1.0), ("A", 2, 1.0)], [("A", 2, 5.0), ("A", 3, 1.0)]))
+    assert "Exchange" not in written[runs.SILVER]._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in run.read(runs.SILVER, runs.SILVER_SCHEMA).collect()) == [1, 2, 3]
+
+
 def test_repair_rewrites_only_touched_days(spark, tmp_path):
     tables = Tables(spark, str(tmp_path))
     run = tables.begin("load")
