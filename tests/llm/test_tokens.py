@@ -6,13 +6,14 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tidemark.llm.bpe import tokenizer_path
 from tidemark.llm.bpe_codec import encode, round_trip
 from tidemark.llm.token_counts import token_counts
-from tidemark.llm.token_files import pack, token_file_digests, unpack, write_token_files
+from tidemark.llm.token_files import library_words, pack, plain_ids, token_file_digests, unpack, write_token_files
 
 #: Texts made up for the tests, some with damaged or odd characters.
 TEXTS = [
@@ -74,3 +75,27 @@ def test_token_files_hold_every_document_in_order(spark, documents, tmp_path):
     rows = sorted(token_file_digests(spark, path).collect())
     assert [(r.doc_id, r.start, r.n_tokens, r.ids_crc32) for r in rows] == [
         (3 * i - 5, starts[i], len(one), zlib.crc32(np.array(one, "<u4").tobytes())) for i, one in enumerate(ids)]
+
+
+def test_words_with_a_common_stem_are_encoded_once():
+    library, asked = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")), []
+
+    class Counting:
+        def tokenize(self, piece):
+            asked.append(piece)
+            return library.model.tokenize(piece)
+
+    words = ["été", "Été.", "ÉTÉ,", "line", "Line.", "x2(line)"]
+    ids, counts = plain_ids(Counting(), words)
+    expected = [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert ids.tolist() == sum(expected, []) and counts.tolist() == [len(one) for one in expected]
+    assert len(asked) == len(set(asked)) == 8
+
+
+def test_a_column_of_words_is_encoded_as_by_the_library():
+    path = tokenizer_path("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    lists = [["don't", "Straße", "<|endoftext|>", "東京", "e\u0301", ""], [], ["line", "Line", "line"]]
+    ids, counts = library_words(path).encode_column(pa.array(lists, pa.list_(pa.large_string())))
+    expected = [[i for word in one for i in library.encode(word, add_special_tokens=False).ids] for one in lists]
+    assert ids.tolist() == sum(expected, []) and counts.tolist() == [len(one) for one in expected]

@@ -10,18 +10,20 @@ no half-written shard, and any store that Spark can write to will do.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.bpe import Ragged, WordTable, id_lists, tokenizer_path
+from tidemark.llm.bpe import Ragged, WordTable, byte_letters, gather, id_lists, tokenizer_path
 from tidemark.llm.words import text_slices
 from tidemark.plans.workspace import run_folder
 
@@ -29,6 +31,15 @@ BLOCK = 128
 PERCENTILE = 90
 END = 2
 MAGIC = b"PFOR0001"
+#: Words that the tokenizer only lower-cases and parts into PIECEs: Latin letters, digits and marks, without
+#: apostrophes, which may start a contraction, and `<`, which may start a special token.
+PLAIN = re.compile("[!-&(-;=-~À-ÖØ-öø-ÿ]+")
+PIECE = re.compile("[a-zß-öø-ÿ]+|[0-9]|\\n|[^a-zß-öø-ÿ0-9\\n]+")
+#: Letters beyond ASCII as the two letters that stand for their bytes in byte-level vocabularies.
+LETTER_OF = {byte: letter for letter, byte in byte_letters().items()}
+BYTE_LETTERS = {letter: "".join(LETTER_OF[byte] for byte in chr(letter).encode()) for letter in range(0xC0, 0x100)}
+#: Words that a worker keeps with their ids, at some 200 bytes each.
+KNOWN_WORDS = 1_000_000
 SHARDS = "part int, first long, doc_ids array<long>, doc_tokens array<long>, payload binary"
 
 
@@ -101,30 +112,35 @@ def library_tokenizer(path: str):
     return found
 
 
+def plain_ids(model, words: list[str]) -> Ragged:
+    """Ids of words that match PLAIN: each distinct piece, lower-cased, goes through the BPE `model` once."""
+    pieces = PIECE.findall("\n".join([*words, ""]).lower())
+    number = {piece: place for place, piece in enumerate({*pieces} - {"\n"})}
+    coded = [[token.id for token in model.tokenize(piece if piece.isascii() else piece.translate(BYTE_LETTERS))] for piece in number]
+    number["\n"] = len(number)
+    sizes = np.array([*map(len, coded), 0])
+    flat = np.fromiter(chain.from_iterable(coded), np.int32, int(sizes.sum()))
+    places = np.fromiter(map(number.__getitem__, pieces), np.int64, len(pieces))
+    total = np.cumsum(sizes[places])[places == number["\n"]]
+    return gather(flat, (np.cumsum(sizes) - sizes)[places], sizes[places]), np.diff(total, prepend=0)
+
+
 @lru_cache(maxsize=1)
 def library_words(path: str) -> WordTable:
     """The worker's table of words encoded by the tokenizer at `path`."""
     library = library_tokenizer(path)
-    model = library.model
-
-    def resolve(words: list[bytes]) -> Ragged:
-        found: list = [None] * len(words)
-        mixed = []
-        for place, word in enumerate(words):
-            stem = word.rstrip(b".,")
-            if stem.isalpha():  # ASCII letters and a mark are only lower-cased and parted: the BPE model takes them as they are
-                pieces = model.tokenize(stem.lower().decode())
-                if len(stem) < len(word):
-                    pieces += model.tokenize(word[len(stem) :].decode())
-                found[place] = [piece.id for piece in pieces]
-            else:
-                mixed.append(place)
-        for place, coded in zip(mixed, library.encode_batch_fast([words[i].decode() for i in mixed], add_special_tokens=False)):
-            found[place] = coded.ids
-        counts = np.array([len(ids) for ids in found])
-        return np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum())), counts
-
-    return WordTable(resolve)
+
+    def resolve(words: list[str]) -> Ragged:
+        plain = np.fromiter((PLAIN.fullmatch(word) is not None for word in words), bool, len(words))
+        ids, sizes = plain_ids(library.model, [*compress(words, plain)])
+        coded = [x.ids for x in library.encode_batch_fast([*compress(words, ~plain)], add_special_tokens=False)]
+        counts, starts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        counts[plain], counts[~plain] = sizes, [*map(len, coded)]
+        starts[plain] = np.cumsum(sizes) - sizes
+        starts[~plain] = len(ids) + np.cumsum(counts[~plain]) - counts[~plain]
+        return gather(np.append(ids, np.fromiter(chain.from_iterable(coded), np.int32)), starts, counts), counts
+
+    return WordTable(resolve, KNOWN_WORDS)
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, path: str, end: int = END) -> None:
@@ -138,7 +154,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end: int
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, part, first = library_words(tokenizer), TaskContext.get().partitionId(), 0
         for rows, texts in text_slices(batches):
-            ids, counts = table.encode([t.encode().split() for t in texts.to_pylist()])
+            ids, counts = table.encode_column(pc.ascii_split_whitespace(texts))
             ids, counts = np.insert(ids, np.cumsum(counts), end), counts + 1
             whole = pa.array([0, len(counts)], pa.int32())
             yield pa.RecordBatch.from_arrays(
