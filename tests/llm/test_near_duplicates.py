@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import near_duplicates
-from tidemark.llm.near_duplicates import marked, near_duplicate_groups, pairs_apart
+from tidemark.llm.near_duplicates import long_lists, marked, near_duplicate_groups, pairs_apart, unsettled
 
 
 def shingles(text: str | None) -> set[tuple[str, ...]]:
@@ -112,3 +112,13 @@ def test_marked_texts_hold_all_wanted_and_few_others(spark):
     passed = marked(texts, wanted)
     assert passed.join(wanted, "doc_id").count() == wanted.count()
     assert passed.count() < 1.1 * wanted.count()
+
+
+def test_a_document_meets_its_component_once_for_all_lists(spark):
+    entries = spark.createDataFrame(
+        [(value, doc, 10) for value in (1, 2) for doc in range(30)] + [(3, 0, 10)], "value long, doc_id long, n_shingles long")
+    lists = long_lists(entries)
+    assert lists.count() == 30
+    components = spark.createDataFrame([(doc, 0) for doc in range(20)], "node long, component long")
+    found = {(r.value, r.doc_id, r.component, r.apart) for r in unsettled(lists, components).collect()}
+    assert found == {(value, doc, 0 if doc < 20 else doc, doc >= 20) for value in (1, 2) for doc in range(30)}

@@ -122,15 +122,19 @@ def candidate_pairs(entries: DataFrame) -> DataFrame:
 
 
 def long_lists(entries: DataFrame) -> DataFrame:
-    """(value, doc_id, n_shingles, members) of the lists that don't meet in full."""
+    """(doc_id, n_shingles, lists) of the documents in lists that don't meet in full; `lists` has each one's value and members."""
     sizes = entries.groupBy("value").agg(F.count("*").alias("members")).where(F.col("members") > SHORT_LIST)
-    return entries.join(sizes, "value").select("value", "doc_id", "n_shingles", "members")
+    return entries.join(sizes, "value").groupBy("doc_id", "n_shingles").agg(F.collect_list(F.struct("value", "members")).alias("lists"))
 
 
 def unsettled(lists: DataFrame, components: DataFrame) -> DataFrame:
-    """Entries of the lists whose documents are in several components; `apart` marks those outside the list's largest."""
-    owned = lists.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
+    """(value, doc_id, n_shingles, members, component, apart) of the lists whose documents are in several components.
+
+    `apart` marks the documents outside the list's largest component. A document meets its component once, however
+    many lists it is in.
+    """
+    owned = lists.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"), F.inline("lists"))
     largest = (
         owned.groupBy("value", "component").agg(F.count("*").alias("own"))
         .groupBy("value").agg(F.max(F.struct("own", "component")).alias("main"), F.count("*").alias("components"))
