@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm import near_duplicates
-from tidemark.llm.near_duplicates import long_lists, marked, near_duplicate_groups, pairs_apart, unsettled
+from tidemark.llm.near_duplicates import long_lists, marked, near_duplicate_groups, pairs_apart, pairs_in_blocks, unsettled
 
 
 def shingles(text: str | None) -> set[tuple[str, ...]]:
@@ -122,3 +122,13 @@ def test_a_document_meets_its_component_once_for_all_lists(spark):
     components = spark.createDataFrame([(doc, 0) for doc in range(20)], "node long, component long")
     found = {(r.value, r.doc_id, r.component, r.apart) for r in unsettled(lists, components).collect()}
     assert found == {(value, doc, 0 if doc < 20 else doc, doc >= 20) for value in (1, 2) for doc in range(30)}
+
+
+def test_a_turn_compares_each_document_with_two_others_of_its_block(spark):
+    lists = spark.range(4_000).selectExpr(
+        "1L as value", "id as doc_id", "10L as n_shingles", "4000L as members",
+        "if(id < 1000, 0L, id) as component", "id >= 1000 as apart")
+    pairs = [tuple(r) for r in pairs_in_blocks(lists, 0).collect()]
+    assert 3_000 <= len(pairs) <= 2 * 3_000
+    assert all(a < b and b >= 1_000 for a, b in pairs)
+    assert {b for _, b in pairs} | {a for a, _ in pairs} >= set(range(1_000, 4_000))

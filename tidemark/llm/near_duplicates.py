@@ -11,7 +11,7 @@ collapse to their smallest document first, so exact copies never meet each other
 3. The sketch of a pair's union estimates its similarity; pairs far below the threshold leave.
 4. What remains is compared on full sets, and links join into components.
 5. A long list whose documents are in several components may still hide links between them. Its
-   documents meet in small random blocks, which joins groups without a centre after few comparisons.
+   documents meet two others of a small random block, which joins groups without a centre after few comparisons.
    What is still apart is searched by full sets: two similar sets share one of each other's rarest
    shingles, at places in their order by rarity that leave enough shingles behind them to share.
 """
@@ -144,13 +144,21 @@ def unsettled(lists: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def pairs_in_blocks(lists: DataFrame, turn: int) -> DataFrame:
-    """Distinct pairs (a < b) of documents of different components that a `turn` deals to the same small block of a list."""
+    """Distinct pairs (a < b) of documents of different components that meet in one `turn`.
+
+    The turn deals every list into small blocks and picks two documents in each: one of the list's largest component
+    and one apart from it. Every document apart meets these two, so the pairs grow with the lists and not with the
+    square of a block or list.
+    """
     blocks = F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.lit(1.0), F.col("members") / BLOCK)))).cast("long")
-    dealt = lists.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(turn)), blocks))
-    right = dealt.select("value", "block", F.col("doc_id").alias("other"), F.col("n_shingles").alias("size"),
-                         F.col("component").alias("beside"))
+    draw = F.xxhash64("doc_id", F.lit(turn))
+    dealt = lists.withColumn("draw", draw).withColumn("block", F.pmod("draw", blocks))
+    member = F.struct("draw", F.col("doc_id").alias("other"), F.col("n_shingles").alias("size"), F.col("component").alias("beside"))
+    picked = dealt.groupBy("value", "block").agg(
+        F.max(F.when(~F.col("apart"), member)).alias("main"), F.max(F.when(F.col("apart"), member)).alias("own"))
     return (
-        dealt.where("apart").join(right, ["value", "block"])
+        dealt.where("apart").join(picked, ["value", "block"])
+        .select("doc_id", "n_shingles", "component", F.inline(F.array("main", "own")))
         .where("component <> beside and 100 * least(n_shingles, size) >= 75 * greatest(n_shingles, size)")
         .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
     )
